@@ -168,16 +168,20 @@ def classification_report(conf: DataFrame) -> DataFrame:
     def wmean(a, b):
         return (a * F.col("s0") + b * F.col("s1")) / F.col("n")
 
+    def row(name, p, r, f, sup):
+        return F.struct(F.lit(name).alias("row"), p.cast("double").alias("precision"),
+                        r.cast("double").alias("recall"), f.cast("double").alias("f1"),
+                        sup.cast("long").alias("support"))
+
+    none = F.lit(None)
     rows = F.array(
-        F.struct(F.lit("0").alias("row"), F.col("p0").alias("precision"), F.col("r0").alias("recall"),
-                 F.col("f0").alias("f1"), F.col("s0").alias("support")),
-        F.struct(F.lit("1"), F.col("p1"), F.col("r1"), F.col("f1c"), F.col("s1")),
-        F.struct(F.lit("accuracy"), F.lit(None).cast("double"), F.lit(None).cast("double"),
-                 F.col("acc"), F.col("n")),
-        F.struct(F.lit("macro avg"), (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2,
-                 (F.col("f0") + F.col("f1c")) / 2, F.col("n")),
-        F.struct(F.lit("weighted avg"), wmean(F.col("p0"), F.col("p1")), wmean(F.col("r0"), F.col("r1")),
-                 wmean(F.col("f0"), F.col("f1c")), F.col("n")),
+        row("0", F.col("p0"), F.col("r0"), F.col("f0"), F.col("s0")),
+        row("1", F.col("p1"), F.col("r1"), F.col("f1c"), F.col("s1")),
+        row("accuracy", none, none, F.col("acc"), F.col("n")),
+        row("macro avg", (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2,
+            (F.col("f0") + F.col("f1c")) / 2, F.col("n")),
+        row("weighted avg", wmean(F.col("p0"), F.col("p1")), wmean(F.col("r0"), F.col("r1")),
+            wmean(F.col("f0"), F.col("f1c")), F.col("n")),
     )
     return base.select("model", F.inline(rows))
 

@@ -133,8 +133,7 @@ def capture_at_budget(scored: DataFrame, budgets: Sequence[float], **kw) -> Data
     grid = F.array(*[F.lit(float(x)) for x in budgets])
     want = sizes.select("model", "n", F.explode(grid).alias("budget")).select(
         "model", "budget", F.ceil(F.col("budget") * F.col("n")).cast("long").alias("rank"))
-    got = gains_at_ranks(scored, want, **kw)
-    full = want.join(got, ["model", "rank"], "left")
+    full = gains_at_ranks(scored, want, **kw)
     rate = F.try_divide(F.col("cum_pos").cast("double"), F.col("positives"))
     return full.select("model", "budget", F.col("rank").alias("reviewed"),
                        F.coalesce(F.col("cum_pos"), F.lit(0)).cast("long").alias("captured"),
