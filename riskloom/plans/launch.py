@@ -450,3 +450,35 @@ WITH d AS (
 SELECT site, kind, feature_id, feature_name, distance_km FROM d
 QUALIFY row_number() OVER (PARTITION BY site, kind ORDER BY distance_km, feature_id) = 1
 """
+
+
+# ---------------------------------------------------------------- saved pages
+
+def page_titles(spark, folder):
+    """Title of every saved page, repeated fetches included."""
+    from riskloom.sources.html_tables import page_titles as titles
+
+    return titles(read_table(spark, folder, "launch_pages"))
+
+
+def launch_table_cells(spark, folder):
+    """Every cell of the launch tables of every saved page."""
+    from riskloom.sources.html_tables import table_cells
+
+    return table_cells(read_table(spark, folder, "launch_pages"))
+
+
+def launch_page_headers(spark, folder):
+    """Column names of each launch table, from the latest fetch of each url."""
+    from riskloom.sources.html_tables import latest_fetch, table_headers
+
+    latest = latest_fetch(read_table(spark, folder, "launch_pages"))
+    return table_headers(latest)
+
+
+def launch_page_records(spark, folder):
+    """Launch records scraped from the latest fetch of each saved page."""
+    from riskloom.sources.html_tables import latest_fetch, table_cells, table_records
+
+    latest = latest_fetch(read_table(spark, folder, "launch_pages"))
+    return table_records(table_cells(latest))
