@@ -482,3 +482,60 @@ def launch_page_records(spark, folder):
 
     latest = latest_fetch(read_table(spark, folder, "launch_pages"))
     return table_records(table_cells(latest))
+
+
+# ---------------------------------------------------------------- model features
+
+NUMERIC_FEATURES = ["FlightNumber", "PayloadMass", "Flights", "GridFins", "Reused", "Legs", "Block", "ReusedCount"]
+CATEGORY_FEATURES = ["Orbit", "LaunchSite", "LandingPad", "Serial"]
+
+
+def feature_matrix(t: DataFrame, id_col: str = "launch_id") -> DataFrame:
+    """Sparse standardised features: (id, feature, value, scaled).
+
+    Numeric and boolean columns become doubles (one row per id and feature,
+    nulls kept); each non-null category value becomes an indicator named
+    column_value (spaces to underscores), with a row only where it is 1.
+    Every feature is centred and divided by its population standard deviation
+    over all rows (0 when that is 0); nulls stay null. Indicator statistics
+    follow from their counts, so no dense matrix is ever built.
+    """
+    nums = t.select(id_col, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in NUMERIC_FEATURES])))
+    cats = t.select(id_col, F.inline(F.array(*[
+        F.struct(F.concat(F.lit(c + "_"), F.regexp_replace(F.col(c), " ", "_")).alias("feature"),
+                 F.when(F.col(c).isNotNull(), F.lit(1.0)).alias("value")) for c in CATEGORY_FEATURES]))) \
+        .filter(F.col("feature").isNotNull())
+    n = t.agg(F.count(F.lit(1)).alias("_n"))
+    num_stats = nums.groupBy("feature").agg(F.avg("value").alias("_mean"), F.stddev_pop("value").alias("_std"))
+    n_rows = n.first()["_n"]
+    cat_stats = cats.groupBy("feature").agg(F.count(F.lit(1)).alias("_k")).withColumn("_n", F.lit(n_rows)) \
+        .select("feature", (F.col("_k") / F.col("_n")).alias("_mean"),
+                F.sqrt((F.col("_k") / F.col("_n")) * (1 - F.col("_k") / F.col("_n"))).alias("_std"))
+    stats = num_stats.unionByName(cat_stats)
+    rows = nums.unionByName(cats).join(stats, "feature")
+    scaled = F.when(F.col("value").isNull(), None).when(
+        F.coalesce(F.col("_std"), F.lit(0.0)) == 0, F.lit(0.0)).otherwise((F.col("value") - F.col("_mean")) / F.col("_std"))
+    return rows.select(id_col, "feature", "value", scaled.alias("scaled"))
+
+
+def launch_feature_matrix(spark, folder):
+    """Standardised model features of the launch table, in sparse long form."""
+    return feature_matrix(launch_table(spark, folder))
+
+
+LAUNCH_FEATURE_MATRIX_SQL = f"""
+WITH t AS ({LAUNCH_TABLE_BUILD_SQL}),
+nums AS (
+  {" UNION ALL ".join(f"SELECT launch_id, '{c}' AS feature, {c}::DOUBLE AS value FROM t" for c in NUMERIC_FEATURES)}),
+cats AS (
+  {" UNION ALL ".join(f"SELECT launch_id, '{c}_' || replace({c}, ' ', '_') AS feature, 1.0::DOUBLE AS value FROM t WHERE {c} IS NOT NULL" for c in CATEGORY_FEATURES)}),
+ns AS (SELECT feature, AVG(value) AS m, STDDEV_POP(value) AS s FROM nums GROUP BY feature),
+cs AS (SELECT feature, COUNT(*)::DOUBLE / (SELECT COUNT(*) FROM t) AS m,
+              SQRT((COUNT(*)::DOUBLE / (SELECT COUNT(*) FROM t)) * (1 - COUNT(*)::DOUBLE / (SELECT COUNT(*) FROM t))) AS s
+       FROM cats GROUP BY feature),
+r AS (SELECT nums.*, m, s FROM nums JOIN ns USING (feature) UNION ALL SELECT cats.*, m, s FROM cats JOIN cs USING (feature))
+SELECT launch_id, feature, value,
+       CASE WHEN value IS NULL THEN NULL WHEN COALESCE(s, 0) = 0 THEN 0.0 ELSE (value - m) / s END AS scaled
+FROM r
+"""
