@@ -78,6 +78,8 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column],
     # gives the scan and the totals the same partitions, and cuts lineage.
     work_dir(spark, "ranks")
     ordered = ordered.checkpoint(eager=True)
+    if not values:
+        return _ranks_only(ordered, df.columns, by, rank_col)
     fields = list(ordered.schema.fields) + [T.StructField("_lrank", T.LongType())] + [
         T.StructField(f"_lcum_{v}", T.DoubleType()) for v in values]
     local = ordered.mapInPandas(_local_scan(by, values), T.StructType(fields))
@@ -86,11 +88,7 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column],
     totals = ordered.groupBy("_pid", *by).agg(
         F.count(F.lit(1)).alias("_cnt"),
         *[F.sum(F.col(v).cast("double")).alias(f"_tot_{v}") for v in values])
-    w = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_pid", *by,
-        F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_off_n"),
-        *[F.coalesce(F.sum(f"_tot_{v}").over(w), F.lit(0.0)).alias(f"_off_{v}") for v in values])
+    offsets = _offsets(totals, by, values)
     join_cond = [local["_pid"] == offsets["_pid"]] + [local[b].eqNullSafe(offsets[b]) for b in by]
     joined = local.join(F.broadcast(offsets), join_cond, "inner")
     keep = [local[c] for c in df.columns]
@@ -100,6 +98,29 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column],
         *[(local[f"_lcum_{v}"] + offsets[f"_off_{v}"]).alias(f"cum_{v}") for v in values])
 
 
+def _offsets(totals: DataFrame, by: list[str], values: list[str]) -> DataFrame:
+    """Rows and sums of all earlier partitions of the same group (a few rows per partition)."""
+    w = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select(
+        "_pid", *by, *[c for c in totals.columns if c.startswith("_first")],
+        F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_off_n"),
+        *[F.coalesce(F.sum(f"_tot_{v}").over(w), F.lit(0.0)).alias(f"_off_{v}") for v in values])
+
+
+def _ranks_only(ordered: DataFrame, cols: list[str], by: list[str], rank_col: str) -> DataFrame:
+    """Ranks without leaving the JVM: on the checkpointed, sorted partitions,
+    ``monotonically_increasing_id`` is the partition id shifted left 33 bits
+    plus the row's position in the partition, i.e. its position in sort order."""
+    pos = ordered.withColumn("_pos", F.monotonically_increasing_id())
+    totals = pos.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first"))
+    offsets = _offsets(totals, by, [])
+    offsets = offsets.select(*[F.col(c).alias(f"_o{c}") for c in offsets.columns])
+    cond = [F.col("_pid") == F.col("_o_pid")] + [F.col(b).eqNullSafe(F.col(f"_o{b}")) for b in by]
+    j = pos.join(F.broadcast(offsets), cond, "inner")
+    rank = F.col("_pos") - F.col("_o_first") + 1 + F.col("_o_off_n")
+    return j.select(*cols, rank.cast("long").alias(rank_col))
+
+
 def gains_rows(scored: DataFrame, model: str = "model", score: str = "score",
                label: str = "label", id_col: str = "subject_id") -> DataFrame:
     """Every scored row with its rank (score descending, id ascending), the group size n,

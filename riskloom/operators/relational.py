@@ -15,10 +15,13 @@ BROADCAST_ROW_LIMIT = 1_000_000
 def unique_by(df: DataFrame, *keys: str) -> DataFrame:
     """One row per key for tables whose rows sharing the key are identical copies.
 
-    Planned as a hash aggregate with a map-side partial step, so copies that
-    sit in the same file split collapse before the shuffle.
+    Because copies are identical, a ``distinct`` over the (already pruned)
+    columns is the same as keeping one row per key, and it plans as a hash
+    aggregate, where ``dropDuplicates`` needs a sort-based one for string
+    columns. Clustering on the key first lets later joins and aggregates on
+    that key reuse the partitioning instead of shuffling again.
     """
-    return df.dropDuplicates(list(keys))
+    return df.repartition(*keys).distinct()
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
