@@ -524,8 +524,7 @@ def launch_feature_matrix(spark, folder):
     return feature_matrix(launch_table(spark, folder))
 
 
-LAUNCH_FEATURE_MATRIX_SQL = f"""
-WITH t AS ({LAUNCH_TABLE_BUILD_SQL}),
+_FEATURE_CTES = f"""t AS ({LAUNCH_TABLE_BUILD_SQL}),
 nums AS (
   {" UNION ALL ".join(f"SELECT launch_id, '{c}' AS feature, {c}::DOUBLE AS value FROM t" for c in NUMERIC_FEATURES)}),
 cats AS (
@@ -533,9 +532,135 @@ cats AS (
 ns AS (SELECT feature, AVG(value) AS m, STDDEV_POP(value) AS s FROM nums GROUP BY feature),
 cs AS (SELECT feature, COUNT(*)::DOUBLE / (SELECT COUNT(*) FROM t) AS m,
               SQRT((COUNT(*)::DOUBLE / (SELECT COUNT(*) FROM t)) * (1 - COUNT(*)::DOUBLE / (SELECT COUNT(*) FROM t))) AS s
-       FROM cats GROUP BY feature),
+       FROM cats GROUP BY feature)"""
+
+LAUNCH_FEATURE_MATRIX_SQL = f"""
+WITH {_FEATURE_CTES},
 r AS (SELECT nums.*, m, s FROM nums JOIN ns USING (feature) UNION ALL SELECT cats.*, m, s FROM cats JOIN cs USING (feature))
 SELECT launch_id, feature, value,
        CASE WHEN value IS NULL THEN NULL WHEN COALESCE(s, 0) = 0 THEN 0.0 ELSE (value - m) / s END AS scaled
 FROM r
 """
+
+
+# ---------------------------------------------------------------- nearest neighbours
+
+def knn_points(t: DataFrame, id_col: str = "launch_id", label: str = "Class") -> DataFrame:
+    """Per launch: standardised numeric coordinates, its present indicators with their
+    weights w = 1/var, and W = the sum of those weights.
+
+    With indicator f standardised, present and absent values differ by
+    1/std_f, so two launches' squared distance is the numeric part plus the
+    weights of indicators exactly one of them has:
+    W_i + W_j - 2 x (weights of shared indicators). No dense vector is built.
+    """
+    fm = feature_matrix(t, id_col)
+    n = t.count()
+    nums = fm.filter(F.col("feature").isin(NUMERIC_FEATURES)).groupBy(id_col).agg(
+        F.array(*[F.coalesce(F.max(F.when(F.col("feature") == f, F.col("scaled"))), F.lit(0.0))
+                  for f in NUMERIC_FEATURES]).alias("num"))
+    ind = fm.filter(~F.col("feature").isin(NUMERIC_FEATURES))
+    p = ind.groupBy("feature").agg((F.count(F.lit(1)) / F.lit(n)).alias("_p"))
+    w = F.when((F.col("_p") > 0) & (F.col("_p") < 1), 1.0 / (F.col("_p") * (1 - F.col("_p")))).otherwise(0.0)
+    ind = ind.join(p, "feature").groupBy(id_col).agg(
+        F.collect_list(F.struct(F.col("feature"), w.alias("w"))).alias("inds"))
+    pts = t.select(id_col, label).join(nums, id_col, "left").join(ind, id_col, "left")
+    return pts.select(id_col, label, "num", F.coalesce("inds", F.array().cast("array<struct<feature:string,w:double>>")).alias("inds")) \
+        .withColumn("W", F.aggregate("inds", F.lit(0.0), lambda acc, x: acc + x["w"]))
+
+
+def _dist(a: str, b: str):
+    """Euclidean distance between points with column prefixes ``a`` and ``b``."""
+    num = F.aggregate(F.zip_with(F.col(f"{a}num"), F.col(f"{b}num"), lambda x, y: (x - y) * (x - y)),
+                      F.lit(0.0), lambda acc, v: acc + v)
+    shared = F.aggregate(F.filter(F.col(f"{a}inds"), lambda x: F.exists(F.col(f"{b}inds"),
+                                                                        lambda y: y["feature"] == x["feature"])),
+                         F.lit(0.0), lambda acc, x: acc + x["w"])
+    sq = num + F.col(f"{a}W") + F.col(f"{b}W") - 2 * shared
+    return F.sqrt(F.greatest(sq, F.lit(0.0)))
+
+
+def _prefixed(df: DataFrame, p: str) -> DataFrame:
+    return df.select(*[F.col(c).alias(p + c) for c in df.columns])
+
+
+def knn_leave_one_out(pts: DataFrame, k: int = 5, id_col: str = "launch_id", label: str = "Class",
+                      band: int = 8) -> DataFrame:
+    """Exact leave-one-out k-nearest-neighbour vote (ties to the smaller id).
+
+    1. t = distance to a landmark (the smallest id); |t_i - t_j| <= d(i, j).
+    2. Points ranked by t are cut into bands of ``band`` rows; each point meets
+       the points of its own and the two adjacent bands, which bounds its k-th
+       neighbour distance by R_i.
+    3. Only pairs with |t_i - t_j| <= R_i can beat that bound; t is cut into
+       cells, each point looks at the cells its interval covers, so pairs far
+       apart on t are never formed. The k best of those candidates are exact.
+    """
+    lm_row = pts.orderBy(id_col).limit(1).first()
+    lmd = pts.withColumn("l_num", F.array(*[F.lit(v) for v in lm_row["num"]])) \
+        .withColumn("l_inds", F.array(*[F.struct(F.lit(r["feature"]).alias("feature"), F.lit(r["w"]).alias("w"))
+                                        for r in lm_row["inds"]]).cast("array<struct<feature:string,w:double>>")) \
+        .withColumn("l_W", F.lit(lm_row["W"]))
+    with_t = lmd.withColumn("t", _dist("", "l_")).drop("l_num", "l_inds", "l_W")
+    ranked = running_totals(with_t.withColumn("_g", F.lit(0)), ["_g"], [F.col("t").asc(), F.col(id_col).asc()],
+                            rank_col="_r").drop("_g").withColumn("_band", F.floor((F.col("_r") - 1) / band))
+    ranked = ranked.persist()
+    a = _prefixed(ranked, "a_")
+    b = _prefixed(ranked, "b_").withColumn("b_nb", F.explode(F.array(
+        F.col("b__band") - 1, F.col("b__band"), F.col("b__band") + 1)))
+    first = a.join(b, (F.col("a__band") == F.col("b_nb")) & (F.col(f"a_{id_col}") != F.col(f"b_{id_col}")))
+    first = first.withColumn("d", _dist("a_", "b_"))
+    bound = first.groupBy(f"a_{id_col}").agg(F.sort_array(F.collect_list("d")).alias("_ds")).select(
+        F.col(f"a_{id_col}").alias(id_col),
+        F.when(F.size("_ds") >= k, F.get("_ds", k - 1)).alias("R"))
+    pts_r = ranked.join(bound, id_col, "left")
+    spread = pts_r.agg(F.max("t").alias("hi"), F.min("t").alias("lo"),
+                       F.percentile_approx("R", 0.5).alias("med")).first()
+    inf_r = (spread["hi"] or 0.0) - (spread["lo"] or 0.0) + 1.0
+    cell = max(spread["med"] or 0.0, 1e-9)
+    pts_r = pts_r.withColumn("R", F.coalesce("R", F.lit(inf_r)))
+    qa = _prefixed(pts_r, "a_").withColumn("cell", F.explode(F.sequence(
+        F.floor((F.col("a_t") - F.col("a_R")) / cell).cast("long"),
+        F.floor((F.col("a_t") + F.col("a_R")) / cell).cast("long"))))
+    qb = _prefixed(pts_r.drop("R"), "b_").withColumn("cell", F.floor(F.col("b_t") / cell).cast("long"))
+    cand = qa.join(qb, "cell").filter(
+        (F.col(f"a_{id_col}") != F.col(f"b_{id_col}")) & (F.abs(F.col("a_t") - F.col("b_t")) <= F.col("a_R")))
+    cand = cand.withColumn("d", _dist("a_", "b_"))
+    best = cand.groupBy(F.col(f"a_{id_col}").alias(id_col)).agg(
+        F.slice(F.sort_array(F.collect_list(F.struct(F.col("d"), F.col(f"b_{id_col}").alias("nb"),
+                                                     F.col(f"b_{label}").alias("y")))), 1, k).alias("nn"))
+    votes = best.select(id_col, F.aggregate("nn", F.lit(0), lambda acc, x: acc + x["y"]).alias("votes_1"),
+                        F.size("nn").alias("_m"))
+    out = pts.select(id_col, label).join(votes, id_col, "left")
+    n_others = F.coalesce(F.col("_m"), F.lit(0))
+    predicted = F.when(n_others >= k, (F.col("votes_1") >= (k // 2 + 1)).cast("int")).otherwise(
+        (F.col("votes_1") > n_others / 2).cast("int"))
+    res = out.select(id_col, F.coalesce("votes_1", F.lit(0)).cast("int").alias("votes_1"),
+                     F.coalesce(predicted, F.lit(0)).cast("int").alias("predicted"), label)
+    return res.select(id_col, "votes_1", "predicted", (F.col("predicted") == F.col(label)).alias("correct"))
+
+
+def launch_knn_classify(spark, folder):
+    """Leave-one-out five-nearest-neighbour landing prediction for every launch."""
+    return knn_leave_one_out(knn_points(launch_table(spark, folder)))
+
+
+LAUNCH_KNN_CLASSIFY_SQL = f"""
+WITH {_FEATURE_CTES},
+feats AS (SELECT feature, m, s FROM ns UNION ALL SELECT feature, m, s FROM cs),
+present AS (SELECT launch_id, feature, value FROM nums UNION ALL SELECT launch_id, feature, value FROM cats),
+dense AS (
+  SELECT t.launch_id, f.feature,
+         CASE WHEN COALESCE(f.s, 0) = 0 THEN 0.0
+              WHEN f.feature IN (SELECT feature FROM ns) THEN COALESCE((p.value - f.m) / f.s, 0.0)
+              ELSE (COALESCE(p.value, 0.0) - f.m) / f.s END AS x
+  FROM t CROSS JOIN feats f LEFT JOIN present p ON p.launch_id = t.launch_id AND p.feature = f.feature),
+d AS (SELECT a.launch_id AS i, b.launch_id AS j, sqrt(SUM((a.x - b.x) * (a.x - b.x))) AS dist
+      FROM dense a JOIN dense b ON a.feature = b.feature AND a.launch_id <> b.launch_id GROUP BY 1, 2),
+nn AS (SELECT i, j FROM d QUALIFY row_number() OVER (PARTITION BY i ORDER BY dist, j) <= 5),
+v AS (SELECT nn.i, SUM(t.Class)::INT AS votes_1, COUNT(*) AS m FROM nn JOIN t ON t.launch_id = nn.j GROUP BY nn.i)
+SELECT t.launch_id, COALESCE(v.votes_1, 0)::INT AS votes_1,
+       (CASE WHEN v.m >= 5 THEN v.votes_1 >= 3 ELSE COALESCE(v.votes_1, 0) > COALESCE(v.m, 0) / 2 END)::INT AS predicted,
+       (CASE WHEN v.m >= 5 THEN v.votes_1 >= 3 ELSE COALESCE(v.votes_1, 0) > COALESCE(v.m, 0) / 2 END)::INT = t.Class AS correct
+FROM t LEFT JOIN v ON v.i = t.launch_id
+"""
