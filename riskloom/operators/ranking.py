@@ -159,3 +159,9 @@ def capture_at_budget(scored: DataFrame, budgets: Sequence[float], **kw) -> Data
     return full.select("model", "budget", F.col("rank").alias("reviewed"),
                        F.coalesce(F.col("cum_pos"), F.lit(0)).cast("long").alias("captured"),
                        rate.alias("capture_rate"), (rate / F.col("budget")).alias("lift"))
+
+
+def renumber(df: DataFrame, order: Sequence[Column], out: str = "row_number") -> DataFrame:
+    """Gapless 1..n over the whole frame in ``order`` (end it with a unique id),
+    computed with the range-partitioned rank rather than a single-task window."""
+    return running_totals(df.withColumn("_all", F.lit(0)), ["_all"], list(order), rank_col=out).drop("_all")

@@ -76,3 +76,68 @@ def stack_results(frames: Sequence[DataFrame], tag: str | None = None,
             f = f.withColumn(tag, F.lit(tags[i]))
         out = f if out is None else out.unionByName(f)
     return out
+
+
+def unwrap_singletons(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Keep rows whose list columns each hold exactly one element, and replace
+    each list by that element."""
+    keep = None
+    for c in cols:
+        cond = F.size(F.col(c)) == 1
+        keep = cond if keep is None else keep & cond
+    out = df.filter(keep)
+    return out.select(*[F.get(F.col(c), 0).alias(c) if c in cols else F.col(f"`{c}`") for c in out.columns])
+
+
+def normalize_names(df: DataFrame) -> DataFrame:
+    """Spaces in column names become underscores; a resulting name clash is an error."""
+    names = [c.replace(" ", "_") for c in df.columns]
+    if len(set(names)) != len(names):
+        raise ValueError(f"column names collide after normalisation: {names}")
+    return df.toDF(*names)
+
+
+def cast_columns(df: DataFrame, dtype: str, cols: Sequence[str] | None = None) -> DataFrame:
+    """Cast ``cols`` (default all) to ``dtype`` in one projection; booleans become 0/1 for
+    numeric targets."""
+    todo = set(cols or df.columns)
+    types = dict(df.dtypes)
+
+    def cast(c):
+        col = F.col(f"`{c}`")
+        if types[c] == "boolean" and dtype in ("int", "bigint", "double", "float"):
+            col = col.cast("int")
+        return col.cast(dtype).alias(c)
+
+    return df.select(*[cast(c) if c in todo else F.col(f"`{c}`") for c in df.columns])
+
+
+def one_hot(df: DataFrame, cols: Sequence[str], drop_first: bool = False,
+            categories: dict | None = None, max_categories: int = 10_000) -> DataFrame:
+    """One 0/1 column ``<col>_<value>`` per sorted category; a null gives all zeros.
+
+    The vocabulary is either given or read as the distinct values (a small
+    aggregate, checked against ``max_categories`` before it reaches the
+    driver). ``drop_first`` drops the first sorted category, as dummy coding does.
+    """
+    vocab = dict(categories or {})
+    for c in cols:
+        if c in vocab:
+            continue
+        vals = df.select(c).filter(F.col(c).isNotNull()).distinct().limit(max_categories + 1).collect()
+        if len(vals) > max_categories:
+            raise ValueError(f"{c} has more than {max_categories} categories")
+        vocab[c] = sorted(r[0] for r in vals)
+    out = []
+    for c in cols:
+        values = vocab[c][1:] if drop_first else vocab[c]
+        out += [F.coalesce((F.col(c) == v).cast("int"), F.lit(0)).alias(f"{c}_{v}") for v in values]
+    return df.select(*[F.col(f"`{x}`") for x in df.columns if x not in cols], *out)
+
+
+def head_tail(df: DataFrame, n: int, order_by: Sequence, side: str = "head") -> DataFrame:
+    """First or last ``n`` rows in an explicit order (planned as a top-k, not a full sort)."""
+    order = [F.col(o) if isinstance(o, str) else o for o in order_by]
+    if side == "tail":
+        order = [o.desc() if isinstance(o_, str) else o for o, o_ in zip(order, order_by)]
+    return df.orderBy(*order).limit(n)
