@@ -580,61 +580,19 @@ def _dist(a: str, b: str):
     return F.sqrt(F.greatest(sq, F.lit(0.0)))
 
 
-def _prefixed(df: DataFrame, p: str) -> DataFrame:
-    return df.select(*[F.col(c).alias(p + c) for c in df.columns])
-
-
-def knn_leave_one_out(pts: DataFrame, k: int = 5, id_col: str = "launch_id", label: str = "Class",
-                      band: int = 8) -> DataFrame:
-    """Exact leave-one-out k-nearest-neighbour vote (ties to the smaller id).
-
-    1. t = distance to a landmark (the smallest id); |t_i - t_j| <= d(i, j).
-    2. Points ranked by t are cut into bands of ``band`` rows; each point meets
-       the points of its own and the two adjacent bands, which bounds its k-th
-       neighbour distance by R_i.
-    3. Only pairs with |t_i - t_j| <= R_i can beat that bound; t is cut into
-       cells, each point looks at the cells its interval covers, so pairs far
-       apart on t are never formed. The k best of those candidates are exact.
-    """
-    lm_row = pts.orderBy(id_col).limit(1).first()
-    lmd = pts.withColumn("l_num", F.array(*[F.lit(v) for v in lm_row["num"]])) \
-        .withColumn("l_inds", F.array(*[F.struct(F.lit(r["feature"]).alias("feature"), F.lit(r["w"]).alias("w"))
-                                        for r in lm_row["inds"]]).cast("array<struct<feature:string,w:double>>")) \
-        .withColumn("l_W", F.lit(lm_row["W"]))
-    with_t = lmd.withColumn("t", _dist("", "l_")).drop("l_num", "l_inds", "l_W")
-    ranked = running_totals(with_t.withColumn("_g", F.lit(0)), ["_g"], [F.col("t").asc(), F.col(id_col).asc()],
-                            rank_col="_r").drop("_g").withColumn("_band", F.floor((F.col("_r") - 1) / band))
-    ranked = ranked.persist()
-    a = _prefixed(ranked, "a_")
-    b = _prefixed(ranked, "b_").withColumn("b_nb", F.explode(F.array(
-        F.col("b__band") - 1, F.col("b__band"), F.col("b__band") + 1)))
-    first = a.join(b, (F.col("a__band") == F.col("b_nb")) & (F.col(f"a_{id_col}") != F.col(f"b_{id_col}")))
-    first = first.withColumn("d", _dist("a_", "b_"))
-    bound = first.groupBy(f"a_{id_col}").agg(F.sort_array(F.collect_list("d")).alias("_ds")).select(
-        F.col(f"a_{id_col}").alias(id_col),
-        F.when(F.size("_ds") >= k, F.get("_ds", k - 1)).alias("R"))
-    pts_r = ranked.join(bound, id_col, "left")
-    spread = pts_r.agg(F.max("t").alias("hi"), F.min("t").alias("lo"),
-                       F.percentile_approx("R", 0.5).alias("med")).first()
-    inf_r = (spread["hi"] or 0.0) - (spread["lo"] or 0.0) + 1.0
-    cell = max(spread["med"] or 0.0, 1e-9)
-    pts_r = pts_r.withColumn("R", F.coalesce("R", F.lit(inf_r)))
-    qa = _prefixed(pts_r, "a_").withColumn("cell", F.explode(F.sequence(
-        F.floor((F.col("a_t") - F.col("a_R")) / cell).cast("long"),
-        F.floor((F.col("a_t") + F.col("a_R")) / cell).cast("long"))))
-    qb = _prefixed(pts_r.drop("R"), "b_").withColumn("cell", F.floor(F.col("b_t") / cell).cast("long"))
-    cand = qa.join(qb, "cell").filter(
-        (F.col(f"a_{id_col}") != F.col(f"b_{id_col}")) & (F.abs(F.col("a_t") - F.col("b_t")) <= F.col("a_R")))
-    cand = cand.withColumn("d", _dist("a_", "b_"))
-    best = cand.groupBy(F.col(f"a_{id_col}").alias(id_col)).agg(
-        F.slice(F.sort_array(F.collect_list(F.struct(F.col("d"), F.col(f"b_{id_col}").alias("nb"),
-                                                     F.col(f"b_{label}").alias("y")))), 1, k).alias("nn"))
-    votes = best.select(id_col, F.aggregate("nn", F.lit(0), lambda acc, x: acc + x["y"]).alias("votes_1"),
-                        F.size("nn").alias("_m"))
+def knn_leave_one_out(pts: DataFrame, k: int = 5, id_col: str = "launch_id", label: str = "Class") -> DataFrame:
+    """Exact leave-one-out k-nearest-neighbour vote (distance ties to the smaller id),
+    using the pruned neighbour search; with fewer than k + 1 points every other
+    point votes and the majority must exceed half of them."""
+    from riskloom.operators.neighbours import nearest
+
+    nn = nearest(pts, k, _dist, lambda a, b: F.col(a + id_col) != F.col(b + id_col), id_col, [label])
+    votes = nn.select(id_col, F.aggregate("nn", F.lit(0), lambda acc, x: acc + x[label]).alias("votes_1"),
+                      F.size("nn").alias("_m"))
     out = pts.select(id_col, label).join(votes, id_col, "left")
-    n_others = F.coalesce(F.col("_m"), F.lit(0))
-    predicted = F.when(n_others >= k, (F.col("votes_1") >= (k // 2 + 1)).cast("int")).otherwise(
-        (F.col("votes_1") > n_others / 2).cast("int"))
+    m = F.coalesce(F.col("_m"), F.lit(0))
+    predicted = F.when(m >= k, (F.col("votes_1") >= (k // 2 + 1)).cast("int")).otherwise(
+        (F.col("votes_1") > m / 2).cast("int"))
     res = out.select(id_col, F.coalesce("votes_1", F.lit(0)).cast("int").alias("votes_1"),
                      F.coalesce(predicted, F.lit(0)).cast("int").alias("predicted"), label)
     return res.select(id_col, "votes_1", "predicted", (F.col("predicted") == F.col(label)).alias("correct"))
