@@ -151,3 +151,17 @@ def test_mule_chain_matches_brute_force(spark):
             nxt += [(d, hops + 1, s) for _, s, o, d, f in rows if o == acct and s >= step]
         frontier = nxt
     assert got == best
+
+
+def test_nearest_matches_brute_force(spark):
+    from riskloom.operators.neighbours import euclidean, manhattan, nearest
+
+    rnd = random.Random(5)
+    pts = [(i, [float(rnd.randint(0, 4)) for _ in range(3)], i % 3, rnd.randint(0, 1)) for i in range(60)]
+    df = spark.createDataFrame(pts, "id long, x array<double>, fold int, y int")
+    for dist, fn in ((euclidean, lambda a, b: math.dist(a, b)), (manhattan, lambda a, b: sum(abs(p - q) for p, q in zip(a, b)))):
+        got = {r["id"]: [n["nb"] for n in r["nn"]] for r in
+               nearest(df, 4, dist, lambda a, b: F.col(a + "fold") != F.col(b + "fold"), "id", ["y"]).collect()}
+        for i, x, f, _ in pts:
+            exp = sorted(((fn(x, x2), j) for j, x2, f2, _ in pts if f2 != f), key=lambda t: (round(t[0], 9), t[1]))[:4]
+            assert got[i] == [j for _, j in exp]
