@@ -316,3 +316,12 @@ SELECT p.model, p.point::INT AS point, p.rk::DOUBLE / r.n AS population_pct, r.c
 FROM p JOIN r ON r.model = p.model AND r.rk = p.rk
 UNION ALL
 SELECT 'Random (no model)', range::INT, range / 49.0, range / 49.0 FROM range(50)"""
+
+
+def credit_gains_points(spark, folder):
+    """Gains curve of each credit model at 200 ranks plus the 50-point diagonal,
+    the credit counterpart of the fraud dashboard's gains file."""
+    return gains_points(credit_scored(spark, folder))
+
+
+CREDIT_GAINS_POINTS_SQL = FRAUD_GAINS_POINTS_SQL.replace(_scored_sql("txn"), _scored_sql("borrower"))

@@ -402,3 +402,23 @@ def txn_distinct_accounts_approx(spark, folder, exact_below: int = 2000):
     return j.select("type", "rows",
                     F.when(F.col("senders") < exact_below, F.col("_s")).otherwise(F.col("senders")).alias("senders"),
                     F.when(F.col("receivers") < exact_below, F.col("_r")).otherwise(F.col("receivers")).alias("receivers"))
+
+
+def fraud_loss_by_type_hour(spark, folder):
+    """Fraud money lost per (stored type, hour of day): shows whether the night-time
+    fraud peak comes from transfers or cash-outs. Money is summed exactly; a cell
+    without fraud has a NULL loss."""
+    df = transactions(spark, folder, "type", "step", "isFraud", "amount")
+    fraud_money = F.when(F.col("isFraud") == 1, as_money("amount"))
+    return df.groupBy("type", cycle_position("step").alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("transactions"), F.count_if(F.col("isFraud") == 1).cast("long").alias("frauds"),
+        F.sum(fraud_money).cast("double").alias("fraud_loss"))
+
+
+FRAUD_LOSS_BY_TYPE_HOUR_SQL = """
+WITH t AS (SELECT DISTINCT * FROM mobile_txns)
+SELECT type, (step % 24)::INT AS hour_of_day, COUNT(*)::BIGINT AS transactions,
+       COUNT(*) FILTER (WHERE isFraud = 1)::BIGINT AS frauds,
+       SUM(amount::DECIMAL(18,2)) FILTER (WHERE isFraud = 1)::DOUBLE AS fraud_loss
+FROM t GROUP BY 1, 2
+"""
