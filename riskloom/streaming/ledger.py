@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from riskloom.functions.scalars import as_money
 from riskloom.sources.sinks import output_dir
 from riskloom.sources.tables import SCHEMAS
-from riskloom.session import work_dir
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 SIM_START = "2026-03-01 00:00:00"
@@ -100,12 +99,13 @@ def hourly_fraud_aggregate(stream: DataFrame, start: str = SIM_START,
 
 
 def stream_paths(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
-    """Sink and checkpoint folders of a stream job, one pair per source, so that a
-    restart resumes the stream it belongs to."""
+    """Sink and checkpoint folders of a stream job, kept side by side under the output
+    folder and keyed by source, so that a restart resumes the stream it belongs to."""
     import hashlib
 
     key = f"{name}-{hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]}"
-    return os.path.join(output_dir(spark), "streams", key), work_dir(spark, os.path.join("streams", key))
+    base = os.path.join(output_dir(spark), "streams", key)
+    return os.path.join(base, "data"), os.path.join(base, "checkpoint")
 
 
 def txn_stream_ingest(spark, folder):
