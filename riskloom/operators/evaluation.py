@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.scalars import as_money, ratio_or_zero
@@ -74,15 +74,24 @@ def sweep_counts(scored: DataFrame, grids: Mapping[str, Sequence[float]], amount
         aggs.append(F.sum(F.when(pos, as_money(amount))).alias("bm"))
     b = scored.filter(F.col(model).isin(list(grids))).groupBy(
         F.col(model).alias("model"), _bucket(grids, model, score).alias("bucket")).agg(*aggs)
-    totals = b.groupBy("model").agg(F.sum("bn").alias("n"), F.sum("bp").alias("positives"),
-                                    *([F.sum("bm").alias("pos_money")] if amount else []))
-    grid = _grid_frame(scored, grids)
+    # Grid rows plus one sentinel row (idx 0) per model that every bucket reaches:
+    # its sums are the model totals, spread to the model's rows by a window over
+    # at most T + 1 rows, so the bucket aggregate is computed once.
+    grid = _grid_frame(scored, grids).unionByName(
+        scored.sparkSession.createDataFrame([(m, 0, None) for m in grids], "model string, idx int, threshold double"))
     hit = grid.join(b, (grid.model == b.model) & (b.bucket >= grid.idx), "left").groupBy(
-        grid.model, grid.threshold).agg(
+        grid.model, grid.idx, grid.threshold).agg(
         F.coalesce(F.sum("bn"), F.lit(0)).cast("long").alias("flagged"),
         F.coalesce(F.sum("bp"), F.lit(0)).cast("long").alias("tp"),
         *([F.sum("bm").alias("flagged_pos_money")] if amount else []))
-    return hit.join(totals, "model")
+    w = Window.partitionBy("model")
+
+    def total(c):
+        return F.max(F.when(F.col("idx") == 0, F.col(c))).over(w)
+
+    out = hit.select("*", total("flagged").alias("n"), total("tp").alias("positives"),
+                     *([total("flagged_pos_money").alias("pos_money")] if amount else []))
+    return out.filter(F.col("idx") > 0).drop("idx")
 
 
 def threshold_sweep(scored: DataFrame, grids: Mapping[str, Sequence[float]]) -> DataFrame:
