@@ -387,3 +387,33 @@ SELECT borrower_id, {LABEL}, {UTIL}, COALESCE(age, ag) AS age, {LATE_30}, COALES
        dependents_missing::INT AS dependents_missing, debt_amount
 FROM s, med
 """
+
+
+def _split_summary_sql(source: str, label: str, pos_name: str, rate_name: str, test_size: str) -> str:
+    """Per-side rows and positives under exact largest-remainder quotas."""
+    return f"""WITH c AS (SELECT {label} AS y, COUNT(*)::BIGINT AS k FROM {source} GROUP BY 1),
+n AS (SELECT SUM(k) AS n, CEIL({test_size} * SUM(k))::BIGINT AS t FROM c),
+q AS (SELECT y, k, FLOOR(t * k / n)::BIGINT AS fq, (t * k) % n AS rem, t FROM c, n),
+l AS (SELECT t - SUM(fq) AS left_over FROM q GROUP BY t),
+o AS (SELECT y, k, fq + CASE WHEN row_number() OVER (ORDER BY rem DESC, y ASC) <= (SELECT left_over FROM l) THEN 1 ELSE 0 END AS tq FROM q)
+SELECT 'test' AS split, SUM(tq)::BIGINT AS rows, SUM(tq) FILTER (WHERE y = 1)::BIGINT AS {pos_name},
+       (SUM(tq) FILTER (WHERE y = 1))::DOUBLE / SUM(tq) AS {rate_name} FROM o
+UNION ALL
+SELECT 'train', SUM(k - tq)::BIGINT, SUM(k - tq) FILTER (WHERE y = 1)::BIGINT,
+       (SUM(k - tq) FILTER (WHERE y = 1))::DOUBLE / SUM(k - tq) FROM o"""
+
+
+CREDIT_SPLIT_SUMMARY_SQL = _split_summary_sql("borrowers", LABEL, "defaults", "default_rate", "0.3")
+
+CREDIT_CLASS_WEIGHTS_SQL = f"""WITH s AS ({CREDIT_SPLIT_SUMMARY_SQL}),
+tr AS (SELECT rows AS m, defaults AS m1, rows - defaults AS m0 FROM s WHERE split = 'train')
+SELECT 0 AS label, m0 AS train_rows, m::DOUBLE / (2 * m0) AS balanced_weight, 1.0::DOUBLE AS scale_pos_weight FROM tr WHERE m0 > 0
+UNION ALL
+SELECT 1, m1, m::DOUBLE / (2 * m1), m0::DOUBLE / m1 FROM tr WHERE m1 > 0"""
+
+CREDIT_CLEANING_AUDIT_SQL = "WITH c AS (" + CREDIT_CLEANING_SQL + ")\n" + _union([
+    f"""SELECT '{c}' AS column_name, COUNT(*)::BIGINT AS rows, (SELECT COUNT(*) FROM borrowers)::BIGINT AS input_rows,
+       (COUNT(*) - COUNT({c}))::BIGINT AS nulls, MIN({c})::DOUBLE AS min_value, MAX({c})::DOUBLE AS max_value FROM c"""
+    for c in ["borrower_id", LABEL, UTIL, "age", LATE_30, "debt_ratio", "monthly_income",
+              "number_of_open_credit_lines_and_loans", LATE_90, "number_real_estate_loans_or_lines", LATE_60,
+              "number_of_dependents", "late_sentinel", "income_missing", "dependents_missing", "debt_amount"]])

@@ -325,3 +325,52 @@ def credit_gains_points(spark, folder):
 
 
 CREDIT_GAINS_POINTS_SQL = FRAUD_GAINS_POINTS_SQL.replace(_scored_sql("txn"), _scored_sql("borrower"))
+
+
+def _confusion_sql(kind: str, thresholds_sql: str) -> str:
+    return f"""WITH {_scored_sql(kind)},
+th(model, threshold) AS ({thresholds_sql})
+SELECT th.model, th.threshold,
+       COUNT(*) FILTER (WHERE score <= threshold AND label = 0)::BIGINT AS tn,
+       COUNT(*) FILTER (WHERE score > threshold AND label = 0)::BIGINT AS fp,
+       COUNT(*) FILTER (WHERE score <= threshold AND label = 1)::BIGINT AS fn,
+       COUNT(*) FILTER (WHERE score > threshold AND label = 1)::BIGINT AS tp
+FROM th JOIN sc ON sc.model = th.model GROUP BY th.model, th.threshold"""
+
+
+_FRAUD_CHOSEN_SQL = f"""SELECT 'forest', 0.1::DOUBLE UNION ALL
+SELECT model, threshold FROM ({FRAUD_BEST_F1_THRESHOLD_SQL}) WHERE model = 'boosted'"""
+
+FRAUD_CONFUSION_MATRIX_SQL = _confusion_sql("txn", _FRAUD_CHOSEN_SQL)
+
+FRAUD_CLASSIFICATION_REPORT_SQL = f"""WITH c AS ({FRAUD_CONFUSION_MATRIX_SQL}),
+r AS (SELECT model,
+        COALESCE(tn::DOUBLE / NULLIF(tn + fn, 0), 0) AS p0, COALESCE(tn::DOUBLE / NULLIF(tn + fp, 0), 0) AS r0,
+        COALESCE(tp::DOUBLE / NULLIF(tp + fp, 0), 0) AS p1, COALESCE(tp::DOUBLE / NULLIF(tp + fn, 0), 0) AS r1,
+        (tn + fp)::BIGINT AS s0, (tp + fn)::BIGINT AS s1, (tn + fp + fn + tp)::BIGINT AS n,
+        (tp + tn)::DOUBLE / (tn + fp + fn + tp) AS acc FROM c),
+f AS (SELECT *, COALESCE(2 * p0 * r0 / NULLIF(p0 + r0, 0), 0) AS f0, COALESCE(2 * p1 * r1 / NULLIF(p1 + r1, 0), 0) AS f1 FROM r)
+SELECT model, '0' AS row, p0 AS precision, r0 AS recall, f0 AS f1, s0 AS support FROM f
+UNION ALL SELECT model, '1', p1, r1, f1, s1 FROM f
+UNION ALL SELECT model, 'accuracy', NULL, NULL, acc, n FROM f
+UNION ALL SELECT model, 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n FROM f
+UNION ALL SELECT model, 'weighted avg', (p0 * s0 + p1 * s1) / n, (r0 * s0 + r1 * s1) / n, (f0 * s0 + f1 * s1) / n, n FROM f"""
+
+CREDIT_CONFUSION_REPORT_SQL = f"""WITH c AS ({_confusion_sql("borrower", f'''SELECT 'forest', 0.5::DOUBLE UNION SELECT 'forest', 0.2
+  UNION SELECT 'boosted', 0.5 UNION SELECT model, threshold FROM ({CREDIT_BEST_F1_THRESHOLD_SQL}) WHERE model = 'boosted' ''')}),
+r AS (SELECT *, COALESCE(tp::DOUBLE / NULLIF(tp + fp, 0), 0) AS precision,
+             COALESCE(tp::DOUBLE / NULLIF(tp + fn, 0), 0) AS recall FROM c)
+SELECT model, threshold, tn, fp, fn, tp, precision, recall,
+       COALESCE(2 * precision * recall / NULLIF(precision + recall, 0), 0) AS f1 FROM r"""
+
+FRAUD_OPERATING_POINT_SQL = f"""WITH s AS ({FRAUD_MONEY_SWEEP_SQL}),
+m AS (SELECT DISTINCT model FROM s),
+a AS (SELECT * FROM s WHERE flagged_pct <= 0.005
+      QUALIFY row_number() OVER (PARTITION BY model ORDER BY saved_pct DESC, flagged ASC, thr ASC) = 1),
+b AS (SELECT * FROM s WHERE saved_pct >= 0.80
+      QUALIFY row_number() OVER (PARTITION BY model ORDER BY flagged ASC, saved_pct DESC, thr ASC) = 1)
+SELECT m.model, 'max_saved_within_budget' AS rule, a.thr, a.money_lost, a.saved_pct, a.flagged, a.flagged_pct, a.recall
+FROM m LEFT JOIN a USING (model)
+UNION ALL
+SELECT m.model, 'min_flagged_for_target', b.thr, b.money_lost, b.saved_pct, b.flagged, b.flagged_pct, b.recall
+FROM m LEFT JOIN b USING (model)"""

@@ -422,3 +422,10 @@ SELECT type, (step % 24)::INT AS hour_of_day, COUNT(*)::BIGINT AS transactions,
        SUM(amount::DECIMAL(18,2)) FILTER (WHERE isFraud = 1)::DOUBLE AS fraud_loss
 FROM t GROUP BY 1, 2
 """
+
+
+TXN_CORRELATION_MATRIX_SQL = "WITH t AS (SELECT DISTINCT * FROM mobile_txns)\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{x}' AS col_x, '{y}' AS col_y, REGR_COUNT({y}, {x})::BIGINT AS n,
+       CASE WHEN REGR_COUNT({y}, {x}) >= 2 AND REGR_SXX({y}, {x}) > 0 AND REGR_SYY({y}, {x}) > 0
+            THEN GREATEST(-1, LEAST(1, REGR_SXY({y}, {x}) / SQRT(REGR_SXX({y}, {x}) * REGR_SYY({y}, {x})))) END AS r
+FROM t""" for x in NUMERIC_LEDGER_COLUMNS for y in NUMERIC_LEDGER_COLUMNS)
