@@ -417,3 +417,26 @@ CREDIT_CLEANING_AUDIT_SQL = "WITH c AS (" + CREDIT_CLEANING_SQL + ")\n" + _union
     for c in ["borrower_id", LABEL, UTIL, "age", LATE_30, "debt_ratio", "monthly_income",
               "number_of_open_credit_lines_and_loans", LATE_90, "number_real_estate_loans_or_lines", LATE_60,
               "number_of_dependents", "late_sentinel", "income_missing", "dependents_missing", "debt_amount"]])
+
+
+def histogram_sql(long_values_sql: str, keys: str, bins: int, extra: bool = False) -> str:
+    """Equal-width histogram over (keys..., value) rows; every bin present, the
+    last bin closed, constant groups widened by 0.5 on each side."""
+    k = ", ".join(x.strip() for x in keys.split(","))
+    return f"""WITH v AS (SELECT * FROM ({long_values_sql}) WHERE value IS NOT NULL),
+r AS (SELECT {k}, COUNT(*) AS n,
+             CASE WHEN MIN(value) = MAX(value) THEN MIN(value) - 0.5 ELSE MIN(value) END AS lo,
+             CASE WHEN MIN(value) = MAX(value) THEN MAX(value) + 0.5 ELSE MAX(value) END AS hi FROM v GROUP BY {k}),
+rw AS (SELECT *, (hi - lo) / {bins} AS w FROM r),
+b AS (SELECT v.*, rw.lo, rw.w, FLOOR((value - rw.lo) / rw.w)::BIGINT AS i0 FROM v JOIN rw USING ({k})),
+c AS (SELECT {k}, LEAST(GREATEST(CASE WHEN value < lo + i0 * w THEN i0 - 1
+                                      WHEN value >= lo + (i0 + 1) * w THEN i0 + 1 ELSE i0 END, 0), {bins - 1}) AS bin,
+             COUNT(*) AS cnt FROM b GROUP BY ALL)
+SELECT {k}, g.bin::INT AS bin, rw.lo + g.bin * rw.w AS lower, rw.lo + (g.bin + 1) * rw.w AS upper,
+       COALESCE(c.cnt, 0)::BIGINT AS count{", COALESCE(c.cnt, 0)::DOUBLE / (rw.n * rw.w) AS density, COALESCE(c.cnt, 0)::DOUBLE / rw.n AS fraction" if extra else ""}
+FROM rw CROSS JOIN (SELECT range AS bin FROM range({bins})) g LEFT JOIN c USING ({k}, bin)"""
+
+
+CREDIT_HISTOGRAMS_SQL = histogram_sql(
+    " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c}::DOUBLE AS value FROM borrowers" for c in COLUMNS),
+    "column_name", 500)

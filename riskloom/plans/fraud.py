@@ -429,3 +429,15 @@ TXN_CORRELATION_MATRIX_SQL = "WITH t AS (SELECT DISTINCT * FROM mobile_txns)\n"
        CASE WHEN REGR_COUNT({y}, {x}) >= 2 AND REGR_SXX({y}, {x}) > 0 AND REGR_SYY({y}, {x}) > 0
             THEN GREATEST(-1, LEAST(1, REGR_SXY({y}, {x}) / SQRT(REGR_SXX({y}, {x}) * REGR_SYY({y}, {x})))) END AS r
 FROM t""" for x in NUMERIC_LEDGER_COLUMNS for y in NUMERIC_LEDGER_COLUMNS)
+
+
+def _hist_sql():
+    from riskloom.plans.credit import histogram_sql
+
+    ledger_long = " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c}::DOUBLE AS value FROM (SELECT DISTINCT * FROM mobile_txns)"
+                                     for c in NUMERIC_LEDGER_COLUMNS)
+    step_long = "SELECT isFraud, step::DOUBLE AS value FROM (SELECT DISTINCT * FROM mobile_txns)"
+    return histogram_sql(ledger_long, "column_name", 500), histogram_sql(step_long, "isFraud", 200, extra=True)
+
+
+TXN_HISTOGRAMS_SQL, STEP_HISTOGRAM_BY_CLASS_SQL = _hist_sql()
