@@ -135,9 +135,8 @@ def one_hot(df: DataFrame, cols: Sequence[str], drop_first: bool = False,
     return df.select(*[F.col(f"`{x}`") for x in df.columns if x not in cols], *out)
 
 
-def head_tail(df: DataFrame, n: int, order_by: Sequence, side: str = "head") -> DataFrame:
-    """First or last ``n`` rows in an explicit order (planned as a top-k, not a full sort)."""
-    order = [F.col(o) if isinstance(o, str) else o for o in order_by]
-    if side == "tail":
-        order = [o.desc() if isinstance(o_, str) else o for o, o_ in zip(order, order_by)]
+def head_tail(df: DataFrame, n: int, order_by: Sequence[str], side: str = "head") -> DataFrame:
+    """First or last ``n`` rows in an explicit column order (planned as a top-k, not a
+    full sort); 'tail' takes the first rows of the reversed order."""
+    order = [F.col(o).desc() if side == "tail" else F.col(o).asc() for o in order_by]
     return df.orderBy(*order).limit(n)

@@ -55,3 +55,11 @@ def test_renumber_is_gapless(spark):
     out = renumber(df, [F.col("k").asc(), F.col("id").asc()], "n").toPandas()
     exp = out.sort_values(["k", "id"]).reset_index(drop=True)
     assert exp["n"].tolist() == list(range(1, 501))
+
+
+def test_head_tail(spark):
+    from riskloom.operators.relational import head_tail
+
+    df = spark.range(10)
+    assert [r[0] for r in head_tail(df, 3, ["id"]).collect()] == [0, 1, 2]
+    assert [r[0] for r in head_tail(df, 2, ["id"], "tail").collect()] == [9, 8]
