@@ -374,3 +374,34 @@ FROM m LEFT JOIN a USING (model)
 UNION ALL
 SELECT m.model, 'min_flagged_for_target', b.thr, b.money_lost, b.saved_pct, b.flagged, b.flagged_pct, b.recall
 FROM m LEFT JOIN b USING (model)"""
+
+
+def calibration_bins(scored: DataFrame, bins: int = 10) -> DataFrame:
+    """Per model and score bin (bin 1 = the highest scores; rows ordered by score
+    descending then id, bin = floor((rank - 1) x bins / n) + 1): rows, mean score,
+    observed positive rate and the gap between them."""
+    from riskloom.operators.ranking import running_totals
+
+    ranked = running_totals(scored.select("model", "subject_id", "score", "label"), ["model"],
+                            [F.col("score").desc(), F.col("subject_id").asc()], rank_col="rank")
+    sizes = scored.groupBy("model").agg(F.count(F.lit(1)).alias("n"))
+    b = ranked.join(F.broadcast(sizes), "model").withColumn(
+        "bin", (F.floor((F.col("rank") - 1) * bins / F.col("n")) + 1).cast("int"))
+    return b.groupBy("model", "bin").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("score").alias("mean_score"),
+        F.avg(F.col("label").cast("double")).alias("default_rate")) \
+        .withColumn("gap", F.col("default_rate") - F.col("mean_score"))
+
+
+def credit_calibration_bins(spark, folder):
+    """Observed default rate against mean predicted score in score deciles of each credit
+    model, a check of the scores before thresholds are trusted."""
+    return calibration_bins(credit_scored(spark, folder))
+
+
+CREDIT_CALIBRATION_BINS_SQL = f"""WITH {_scored_sql("borrower")},
+r AS (SELECT model, score, label, row_number() OVER (PARTITION BY model ORDER BY score DESC, subject_id ASC) AS rk,
+             COUNT(*) OVER (PARTITION BY model) AS n FROM sc)
+SELECT model, (FLOOR((rk - 1) * 10 / n) + 1)::INT AS bin, COUNT(*)::BIGINT AS rows, AVG(score) AS mean_score,
+       AVG(label::DOUBLE) AS default_rate, AVG(label::DOUBLE) - AVG(score) AS gap
+FROM r GROUP BY 1, 2"""
