@@ -145,7 +145,7 @@ def gains_at_ranks(scored: DataFrame, ranks: DataFrame, **kw) -> DataFrame:
     """Gains at requested 1-based ranks. ``ranks`` has (model, point, rank) rows,
     typically built from each model's n; it is small and broadcast."""
     g = gains_rows(scored, **kw).select("model", "rank", "n", "positives", "cum_pos")
-    return ranks.join(g, ["model", "rank"], "inner")
+    return g.join(F.broadcast(ranks), ["model", "rank"], "inner")
 
 
 def capture_at_budget(scored: DataFrame, budgets: Sequence[float], **kw) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # A dimension joined without a shuffle must be at most this many rows; above
 # it the join falls back to a shuffled join (AQE may still broadcast it).
-BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_ROW_LIMIT = 100_000
 
 
 def unique_by(df: DataFrame, *keys: str) -> DataFrame:
