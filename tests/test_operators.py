@@ -165,3 +165,26 @@ def test_nearest_matches_brute_force(spark):
         for i, x, f, _ in pts:
             exp = sorted(((fn(x, x2), j) for j, x2, f2, _ in pts if f2 != f), key=lambda t: (round(t[0], 9), t[1]))[:4]
             assert got[i] == [j for _, j in exp]
+
+
+def test_grid_search_picks_first_best_and_folds_are_stratified(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from riskloom.operators.selection import assign_folds, decision_tree, grid_search, logistic
+
+    rnd = random.Random(1)
+    rows = []
+    for i in range(200):
+        y = 1 if i % 4 == 0 else 0
+        rows.append((i, float(y), Vectors.dense([y * 2.0 + rnd.gauss(0, 0.5), rnd.gauss(0, 1)])))
+    df = spark.createDataFrame(rows, ["id", "label", "features"])
+    folded = assign_folds(df, "id", "label", folds=5, seed=2).persist()
+    per = folded.groupBy("fold").agg(F.sum("label").alias("pos"), F.count(F.lit(1)).alias("n")).toPandas()
+    assert sorted(per["n"]) == [40] * 5 and sorted(per["pos"]) == [10] * 5
+    grid = [{"C": 0.01}, {"C": 1.0}, {"C": 1.0}]
+    best, cv, model, scores = grid_search(folded, grid, lambda p, m: logistic(p["C"], m), folds=5, threads=2)
+    assert cv > 0.9 and scores[1][1] == scores[2][1]
+    assert best is grid[[s for _, s in scores].index(cv)]
+    tree_best, tree_cv, _, _ = grid_search(folded, [{"d": 1}, {"d": 3}],
+                                           lambda p, m: decision_tree("gini", p["d"], 1), folds=5, threads=2)
+    assert tree_cv > 0.9
