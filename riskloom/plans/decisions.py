@@ -405,3 +405,13 @@ r AS (SELECT model, score, label, row_number() OVER (PARTITION BY model ORDER BY
 SELECT model, (FLOOR((rk - 1) * 10 / n) + 1)::INT AS bin, COUNT(*)::BIGINT AS rows, AVG(score) AS mean_score,
        AVG(label::DOUBLE) AS default_rate, AVG(label::DOUBLE) - AVG(score) AS gap
 FROM r GROUP BY 1, 2"""
+
+
+def fraud_calibration_bins(spark, folder):
+    """Observed fraud rate against mean predicted score in score deciles of each fraud model.
+    Frauds are rare, so the top decile carries most of the signal."""
+    return calibration_bins(fraud_scored(spark, folder)).withColumnRenamed("default_rate", "fraud_rate")
+
+
+FRAUD_CALIBRATION_BINS_SQL = CREDIT_CALIBRATION_BINS_SQL.replace(
+    _scored_sql("borrower"), _scored_sql("txn")).replace("AS default_rate", "AS fraud_rate")
