@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.scalars import haversine_km, outcome_text, percent
 from riskloom.operators import evaluation as ev
-from riskloom.operators.profiling import histogram, long_values
+from riskloom.operators.profiling import histogram
 from riskloom.operators.quantiles import exact_percentiles
 from riskloom.operators.ranking import running_totals
 from riskloom.operators.risk import mule_chain_reach
