@@ -415,3 +415,30 @@ def fraud_calibration_bins(spark, folder):
 
 FRAUD_CALIBRATION_BINS_SQL = CREDIT_CALIBRATION_BINS_SQL.replace(
     _scored_sql("borrower"), _scored_sql("txn")).replace("AS default_rate", "AS fraud_rate")
+
+
+def calibration_by_score(scored: DataFrame, width: float = 0.1) -> DataFrame:
+    """Per model and fixed score band [k w, (k + 1) w) (a score of 1 joins the top band):
+    rows, frauds, mean score and observed rate. Bands suit rare positives better
+    than rank deciles, most of which hold no positive at all."""
+    bands = int(round(1 / width))
+    # Multiplying by the band count keeps decimal scores such as 0.3 in their own band,
+    # where dividing by 0.1 would give 2.999...
+    band = F.least(F.floor(F.col("score") * F.lit(bands)), F.lit(bands - 1)).cast("int")
+    g = scored.groupBy("model", band.alias("band")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("label").cast("long").alias("positives"),
+        F.avg("score").alias("mean_score"))
+    return g.select("model", "band", (F.col("band") / bands).alias("lower"), ((F.col("band") + 1) / bands).alias("upper"),
+                    "rows", "positives", "mean_score", (F.col("positives") / F.col("rows")).alias("observed_rate"))
+
+
+def fraud_calibration_by_score(spark, folder):
+    """Observed fraud rate in fixed score bands of width 0.1 for each fraud model."""
+    return calibration_by_score(fraud_scored(spark, folder))
+
+
+FRAUD_CALIBRATION_BY_SCORE_SQL = f"""WITH {_scored_sql("txn")},
+b AS (SELECT model, score, label, LEAST(FLOOR(score * 10), 9)::INT AS band FROM sc)
+SELECT model, band, band / 10 AS lower, (band + 1) / 10 AS upper, COUNT(*)::BIGINT AS rows,
+       SUM(label)::BIGINT AS positives, AVG(score) AS mean_score, SUM(label)::DOUBLE / COUNT(*) AS observed_rate
+FROM b GROUP BY model, band"""

@@ -188,3 +188,12 @@ def test_grid_search_picks_first_best_and_folds_are_stratified(spark):
     tree_best, tree_cv, _, _ = grid_search(folded, [{"d": 1}, {"d": 3}],
                                            lambda p, m: decision_tree("gini", p["d"], 1), folds=5, threads=2)
     assert tree_cv > 0.9
+
+
+def test_calibration_bands_keep_decimal_scores_in_place(spark):
+    from riskloom.plans.decisions import calibration_by_score
+
+    rows = [("m", 1, 0.3, 1), ("m", 2, 0.29, 0), ("m", 3, 1.0, 1), ("m", 4, 0.0, 0)]
+    df = spark.createDataFrame(rows, "model string, subject_id long, score double, label int")
+    got = {r["band"]: r["rows"] for r in calibration_by_score(df).collect()}
+    assert got == {3: 1, 2: 1, 9: 1, 0: 1}
