@@ -69,8 +69,11 @@ def letter_codes(separators: bytes, fold_case: bool) -> np.ndarray:
     return codes
 
 
-def hash_words(texts: Sequence[str], codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word of ``texts``, in order, and where each text's words begin (one more entry than texts)."""
+def hash_words(texts: Sequence[str], codes: np.ndarray, stem: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of ``texts``, in order, and where each text's words begin (one more entry than texts).
+
+    With ``stem``, only the first ``stem`` bytes of a word count.
+    """
     raw = [t.encode("utf-8", "replace") for t in texts]
     value = codes[np.frombuffer(b" ".join(raw) + b" ", np.uint8)]
     edges = np.flatnonzero(np.diff(value != 0, prepend=False))
@@ -84,6 +87,9 @@ def hash_words(texts: Sequence[str], codes: np.ndarray) -> tuple[np.ndarray, np.
     powers = np.full(int(sizes.max()), STEP, np.uint64)
     powers[0] = 1
     powers = np.cumprod(powers)
+    if stem:
+        powers[stem:] = 0
+        sizes = np.minimum(sizes, stem)
     return mixed(np.add.reduceat(value[value != 0] * powers[within], first) + sizes.astype(np.uint64)), bounds
 
 
