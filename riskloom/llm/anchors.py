@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import numpy as np
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.llm.common import runs_of
 
@@ -23,10 +25,11 @@ def stretches(elements: np.ndarray, raw: np.ndarray, bounds: np.ndarray, seed: i
 
     ``elements`` are 64-bit codes, ``raw`` the array whose bytes decide equality.  Returns arrays:
     owner (sequence number), seed (hash), context (hash of all elements that the stretch's windows
-    cover, and of the seed's place among them), first (start within the sequence) and n (starts).
+    cover, and of the seed's place among them), first (start within the sequence), n (starts) and place
+    (of the seed, counted from first).
     """
     none = {k: np.zeros(0, t) for k, t in (("owner", np.int64), ("seed", np.int64), ("context", np.int64),
-                                           ("first", np.int32), ("n", np.int32))}
+                                           ("first", np.int32), ("n", np.int32), ("place", np.int32))}
     out = []
     # The place of a seed takes 24 bits, so long inputs are cut into overlapping blocks of sequences.
     grams = runs_of(elements, seed)
@@ -56,7 +59,37 @@ def stretches(elements: np.ndarray, raw: np.ndarray, bounds: np.ndarray, seed: i
                                for a, b, p in zip(first.tolist(), last.tolist(), at.tolist())), np.uint64, len(first))
         who = owner[change]
         out.append((who, grams[at].view(np.int64), context.view(np.int64),
-                    (first - bounds[who]).astype(np.int32), (last - first + 1).astype(np.int32)))
+                    (first - bounds[who]).astype(np.int32), (last - first + 1).astype(np.int32), (at - first).astype(np.int32)))
     if not out:
         return none
     return {k: np.concatenate(v) for k, v in zip(none, zip(*out))}
+
+
+STRETCH = "doc_id long, seed long, context long, first int, n int, place int"
+
+
+def compared(stretch_rows: DataFrame) -> DataFrame:
+    """Stretches that may repeat, with low (smallest doc_id of the context), copies (rows of the context)
+    and contexts (distinct contexts of the seed); those alone under their seed are left out.
+
+    Contexts are counted before they are joined back, and the join has one small row per context, so a
+    passage that a third of all texts share is summed early and read back in parts.
+    """
+    contexts = stretch_rows.groupBy("seed", "context").agg(F.min("doc_id").alias("low"), F.count("*").alias("copies"))
+    seeds = contexts.groupBy("seed").agg(F.count("*").alias("contexts"), F.max("copies").alias("most")).where("contexts > 1 OR most > 1")
+    facts = contexts.join(seeds.drop("most"), "seed").where("contexts > 1 OR copies > 1")
+    return stretch_rows.join(facts, ["seed", "context"])
+
+
+def ranges(rows: DataFrame) -> DataFrame:
+    """All ranges (first, n) of each doc_id in one array, as long as the text at most."""
+    return rows.groupBy("doc_id").agg(F.collect_list(F.struct("first", "n")).alias("ranges"))
+
+
+def covered(found: list, size: int, window: int) -> np.ndarray:
+    """Which of ``size`` elements lie in a window that starts in one of the ranges."""
+    change = np.zeros(size + 1, np.int64)
+    for r in found if found is not None else ():
+        change[r["first"]] += 1
+        change[r["first"] + r["n"] - 1 + window] -= 1
+    return np.cumsum(change[:-1]) > 0

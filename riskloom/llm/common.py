@@ -95,7 +95,7 @@ def hash_words(texts: Sequence[str], codes: np.ndarray, stem: int = 0) -> tuple[
 
 def runs_of(h: np.ndarray, n: int) -> np.ndarray:
     """Hash of every run of ``n`` consecutive elements, built from runs of half that length."""
-    if len(h) < n:
+    if not 0 < n <= len(h):
         return np.zeros(0, np.uint64)
     out, size, power = None, 0, int(STEP)
     piece, length = h, 1

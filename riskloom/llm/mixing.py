@@ -95,3 +95,18 @@ def mix_sources(docs: DataFrame, share: float = 1.5, most: float = 2.0, block: i
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Mix of all documents of the folder, half as large again as the corpus."""
     return mix_sources(table(spark, folder, "documents"))
+
+
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+    """The mix itself: a row for each time a document is taken, with all its columns, copy and taken.
+
+    ``copy`` counts from 1 and ``taken`` is the words of that copy.  Where the last copy is not taken whole,
+    its text is its first ``taken`` words.  Rows that repeat a doc_id are taken as one document.
+    """
+    mix = mix_sources(docs, **options).where("taken > 0").groupBy("doc_id").agg(F.max("size").alias("_size"), F.max("taken").alias("_taken"))
+    mix = mix.withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))))
+    mix = mix.select(F.col("doc_id").alias("_id"), "_size", "copy", F.least("_size", F.col("_taken") - (F.col("copy") - 1) * F.col("_size")).alias("taken"))
+    rows = docs.drop("copy", "taken").join(mix, F.col("doc_id").eqNullSafe(F.col("_id")))
+    start = F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, F.col("taken").cast("int"))
+    text = F.when(F.col("taken") < F.col("_size"), F.array_join(start, " ")).otherwise(F.col("text"))
+    return rows.withColumn("text", text).drop("_id", "_size")
