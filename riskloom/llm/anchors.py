@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import runs_of
+from riskloom.llm.common import runs_of, stored
 
 PLACE_BITS = np.uint64(24)
 PLACE = np.uint64((1 << 24) - 1)
@@ -72,13 +72,15 @@ def compared(stretch_rows: DataFrame) -> DataFrame:
     """Stretches that may repeat, with low (smallest doc_id of the context), copies (rows of the context)
     and contexts (distinct contexts of the seed); those alone under their seed are left out.
 
-    Contexts are counted before they are joined back, and the join has one small row per context, so a
-    passage that a third of all texts share is summed early and read back in parts.
+    Seeds are counted first, from one small row per task and seed, so that what occurs once, most of
+    any text, is joined no further.  Joins have one row per key on their other side, and Spark splits
+    the keys that a large share of all texts has.
     """
-    contexts = stretch_rows.groupBy("seed", "context").agg(F.min("doc_id").alias("low"), F.count("*").alias("copies"))
-    seeds = contexts.groupBy("seed").agg(F.count("*").alias("contexts"), F.max("copies").alias("most")).where("contexts > 1 OR most > 1")
-    facts = contexts.join(seeds.drop("most"), "seed").where("contexts > 1 OR copies > 1")
-    return stretch_rows.join(facts, ["seed", "context"])
+    seeds = stretch_rows.groupBy("seed").count().where("count > 1").select("seed")
+    rows = stored(stretch_rows.join(seeds, "seed"), "repeated")
+    contexts = rows.groupBy("seed", "context").agg(F.min("doc_id").alias("low"), F.count("*").alias("copies"))
+    contexts = contexts.join(contexts.groupBy("seed").agg(F.count("*").alias("contexts")), "seed")
+    return stored(rows.join(contexts, ["seed", "context"]), "contexts")
 
 
 def ranges(rows: DataFrame) -> DataFrame:

@@ -101,6 +101,7 @@ def components(links: DataFrame) -> DataFrame:
 def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs (doc, centre) whose shingle sets are similar enough."""
     centres = texts.select(F.col("doc").alias("centre"), F.col("text").alias("centre_text"))
+    centres = centres.join(pairs.select("centre").distinct(), "centre", "left_semi")
     return salted_join(pairs.join(texts, "doc"), centres, ["centre"]).mapInPandas(_linked, "doc long, centre long")
 
 

@@ -161,13 +161,12 @@ def without_repeated_bytes(docs: DataFrame, pieces: int = PIECES, crowd: int = C
     rows = compared(stored(texts.mapInPandas(_seeded, STRETCH), "stretches"))
     gone = rows.where("copies > 1").select("doc_id", "first", "n")
     # One stretch stands for each context; those of copied ones serve as partners of the others.
-    open_ = rows.where("doc_id = low AND contexts > 1").groupBy("seed", "context").agg(
-        F.min(F.struct("doc_id", "first", "n", "place")).alias("at"), F.first("contexts").alias("contexts"))
+    open_ = stored(rows.where("doc_id = low AND contexts > 1").groupBy("seed", "context").agg(
+        F.min(F.struct("doc_id", "first", "n", "place")).alias("at"), F.first("contexts").alias("contexts")), "open")
     wanted = open_.groupBy("at.doc_id").agg(F.collect_list(F.struct(
         "seed", "at.first", "at.n", "at.place", "contexts")).alias("wanted"))
     small = texts.join(wanted.withColumn("wanted", F.filter("wanted", lambda w: w["contexts"] <= crowd)), "doc_id").mapInPandas(_pieces, PIECE)
-    small = stored(small, "pieces")
-    bins = max(1, small.count() // pieces)
+    bins = max(1, open_.count() // pieces)
     found = small.groupBy(F.pmod(F.xxhash64("seed"), F.lit(bins)).alias("bin")).applyInPandas(_repeats, "doc_id long, first int, n int")
     large = texts.join(wanted.withColumn("wanted", F.filter("wanted", lambda w: w["contexts"] > crowd)).where(F.size("wanted") > 0), "doc_id")
     large = large.mapInPandas(_pieces, PIECE).mapInPandas(_hashed, "doc_id long, seed long, full long, first int")

@@ -69,7 +69,7 @@ def without_shared_passages(docs: DataFrame) -> DataFrame:
     gone = halves.where("doc_id > low").select("doc_id", "first", "n")
     # Of each context the earliest stands for all; where a seed has several, single windows decide.
     wanted = halves.where("doc_id = low AND contexts > 1").groupBy("doc_id").agg(F.collect_list(F.struct("seed", "first", "n")).alias("wanted"))
-    full = stored(texts.join(wanted, "doc_id").mapInPandas(_full_windows, "doc_id long, seed long, full long, first int"), "windows")
+    full = texts.join(wanted, "doc_id").mapInPandas(_full_windows, "doc_id long, seed long, full long, first int")
     earliest = full.groupBy("seed", "full").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     single = full.join(earliest, ["seed", "full"]).where("doc_id > low").select("doc_id", "first", F.lit(1).alias("n"))
     return texts.join(ranges(gone.union(single)), "doc_id", "left").mapInPandas(
