@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import runs_of, stored
+from riskloom.llm.common import runs_of, salted_join, stored
 
 PLACE_BITS = np.uint64(24)
 PLACE = np.uint64((1 << 24) - 1)
@@ -73,14 +73,14 @@ def compared(stretch_rows: DataFrame) -> DataFrame:
     and contexts (distinct contexts of the seed); those alone under their seed are left out.
 
     Seeds are counted first, from one small row per task and seed, so that what occurs once, most of
-    any text, is joined no further.  Joins have one row per key on their other side, and Spark splits
-    the keys that a large share of all texts has.
+    any text, is joined no further.  The joins deal a key that a large share of all texts has over
+    several tasks.
     """
     seeds = stretch_rows.groupBy("seed").count().where("count > 1").select("seed")
-    rows = stored(stretch_rows.join(seeds, "seed"), "repeated")
+    rows = stored(salted_join(stretch_rows, seeds, ["seed"]), "repeated")
     contexts = rows.groupBy("seed", "context").agg(F.min("doc_id").alias("low"), F.count("*").alias("copies"))
     contexts = contexts.join(contexts.groupBy("seed").agg(F.count("*").alias("contexts")), "seed")
-    return stored(rows.join(contexts, ["seed", "context"]), "contexts")
+    return stored(salted_join(rows, contexts, ["seed", "context"]), "contexts")
 
 
 def ranges(rows: DataFrame) -> DataFrame:
