@@ -49,6 +49,19 @@ def percent(num, den, digits: int | None = None) -> Column:
     return value.cast("double")
 
 
+def money_percent(num, den, digits: int = 4) -> Column:
+    """100 x num / den of two sums of money, rounded once, half away from zero.
+
+    Works on whole cents: the quotient is an exact integer division, so no digit is lost before
+    rounding.  NULL when either sum is NULL or den is 0.
+    """
+    top, bottom = [F.abs(_col(c) * 100).cast("decimal(28,0)") for c in (num, den)]
+    top = top * F.lit(2 * 10 ** (digits + 2)) + bottom
+    whole = (top - top % (bottom * 2)) / (bottom * 2)
+    value = F.signum(_col(num)) * F.signum(_col(den)) * whole.cast("double") / 10 ** digits
+    return F.when(_col(den) != 0, value)
+
+
 def cycle_position(time, period: int = 24) -> Column:
     """Position of an integer time in a cycle, e.g. hour of day from an hourly step."""
     return F.pmod(_col(time), F.lit(period)).cast("int")

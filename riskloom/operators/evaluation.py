@@ -91,7 +91,8 @@ def sweep_counts(scored: DataFrame, grids: Mapping[str, Sequence[float]], amount
 
     out = hit.select("*", total("flagged").alias("n"), total("tp").alias("positives"),
                      *([total("flagged_pos_money").alias("pos_money")] if amount else []))
-    return out.filter(F.col("idx") > 0).drop("idx")
+    # A model without scores has no rows.
+    return out.filter((F.col("idx") > 0) & (F.col("n") > 0)).drop("idx")
 
 
 def threshold_sweep(scored: DataFrame, grids: Mapping[str, Sequence[float]]) -> DataFrame:
@@ -215,7 +216,7 @@ def ranking_metrics(scored: DataFrame, model: str = "model", score: str = "score
         F.sum(F.col("pos") * (neg_below + F.col("neg") * 0.5)).alias("auc_num"),
         F.sum(F.col("pos") * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))).alias("ap_num"))
     n = (F.col("P") + F.col("N")).cast("long")
-    auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("auc_num") / (F.col("P") * F.col("N")))
+    auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("auc_num") / F.col("P").cast("double") / F.col("N"))
     ap = F.when(F.col("P") > 0, F.col("ap_num") / F.col("P"))
     return g.select("model", n.alias("n"), F.col("P").cast("long").alias("positives"),
                     (F.col("P") / n).alias("base_rate"), auc.alias("roc_auc"),

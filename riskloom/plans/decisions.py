@@ -43,8 +43,10 @@ def credit_scored(spark, folder) -> DataFrame:
                          "serious_dlqin2yrs")
 
 
-def _grid_for_all(models_df: DataFrame, grid) -> dict:
-    return {m: grid for m in MODELS}
+def _grid_for_all(spark, folder, kind: str, grid) -> dict:
+    """The same grid for every model in the log of this kind of subject."""
+    log = read_table(spark, folder, "model_scores").filter(F.col("subject_kind") == kind)
+    return {r.model: grid for r in log.select("model").distinct().collect()} or {m: grid for m in MODELS}
 
 
 # ---------------------------------------------------------------- fraud
@@ -56,7 +58,7 @@ def fraud_threshold_sweep(spark, folder):
 
 def fraud_best_f1_threshold(spark, folder):
     """Best-F1 threshold of each fraud model on the 19-point grid (lowest on a tie)."""
-    s = ev.threshold_sweep(fraud_scored(spark, folder), {m: FRAUD_F1_GRID for m in MODELS})
+    s = ev.threshold_sweep(fraud_scored(spark, folder), _grid_for_all(spark, folder, "txn", FRAUD_F1_GRID))
     return ev.best_f1(s).select("model", "threshold", "f1", "precision", "recall")
 
 
@@ -138,13 +140,13 @@ def credit_threshold_sweep(spark, folder):
 
 def credit_best_f1_threshold(spark, folder):
     """Best-F1 threshold of each credit model on the 94-point grid (lowest on a tie)."""
-    s = ev.threshold_sweep(credit_scored(spark, folder), {m: CREDIT_F1_GRID for m in MODELS})
+    s = ev.threshold_sweep(credit_scored(spark, folder), _grid_for_all(spark, folder, "borrower", CREDIT_F1_GRID))
     return ev.best_f1(s).select("model", "threshold", "f1", "precision", "recall", "flagged_share")
 
 
 def credit_review_budget_point(spark, folder):
     """Highest-recall grid threshold within a 9% review budget, per credit model."""
-    s = ev.threshold_sweep(credit_scored(spark, folder), {m: CREDIT_F1_GRID for m in MODELS})
+    s = ev.threshold_sweep(credit_scored(spark, folder), _grid_for_all(spark, folder, "borrower", CREDIT_F1_GRID))
     s = s.select("model", "threshold", "recall", "precision", "flagged_share")
     return ev.pick_operating_point(s, "budget", F.col("flagged_share") <= REVIEW_BUDGET,
                                    F.struct(F.col("recall"), F.col("precision"), -F.col("threshold"))) \

@@ -380,28 +380,23 @@ def step_histogram_by_class(spark, folder):
                     (F.col("count") / F.col("_n")).alias("fraction"))
 
 
-def txn_distinct_accounts_approx(spark, folder, exact_below: int = 2000):
+def txn_distinct_accounts_approx(spark, folder):
     """Distinct senders and receivers per type, for sizing account-level work.
 
-    HyperLogLog++ (1% relative error) in one pass; types whose estimate is
-    small are then recounted exactly, which is cheap precisely because their
-    account sets are small. Only the per-type estimates reach the driver.
+    Each count is exact: the distinct pairs of type and value are made first, with a partial step in
+    every task, and then counted.
     """
-    df = ledger(spark, folder).select("txn_id", "type", "nameOrig", "nameDest")
-    est = df.groupBy("type").agg(
-        F.count_distinct("txn_id").alias("rows"),
-        F.approx_count_distinct("nameOrig", 0.01).alias("senders"),
-        F.approx_count_distinct("nameDest", 0.01).alias("receivers"))
-    small = [r["type"] for r in est.filter((F.col("senders") < exact_below) |
-                                           (F.col("receivers") < exact_below)).select("type").collect()]
-    if not small:
-        return est
-    exact = df.filter(F.col("type").isin(small)).groupBy("type").agg(
-        F.count_distinct("nameOrig").alias("_s"), F.count_distinct("nameDest").alias("_r"))
-    j = est.join(exact, "type", "left")
-    return j.select("type", "rows",
-                    F.when(F.col("senders") < exact_below, F.col("_s")).otherwise(F.col("senders")).alias("senders"),
-                    F.when(F.col("receivers") < exact_below, F.col("_r")).otherwise(F.col("receivers")).alias("receivers"))
+    df = ledger(spark, folder).select("type", F.col("txn_id").alias("rows"), F.col("nameOrig").alias("senders"),
+                                      F.col("nameDest").alias("receivers"))
+    rows, senders, receivers = (df.select("type", c).distinct().groupBy("type").agg(F.count(c).alias(c))
+                                for c in ("rows", "senders", "receivers"))
+    return rows.join(senders, "type").join(receivers, "type")
+
+
+TXN_DISTINCT_ACCOUNTS_APPROX_SQL = """
+SELECT type, COUNT(DISTINCT txn_id) AS rows, COUNT(DISTINCT nameOrig) AS senders, COUNT(DISTINCT nameDest) AS receivers
+FROM mobile_txns GROUP BY type
+"""
 
 
 def fraud_loss_by_type_hour(spark, folder):

@@ -35,13 +35,16 @@ def get_session(master: str | None = None, app_name: str = "riskloom",
 def work_dir(spark: SparkSession, sub: str) -> str:
     """A folder under the shared checkpoint directory named by the cluster.
 
-    Reads ``spark.checkpoint.dir`` from the session.  Only when the setting is
-    missing (local runs and tests) does it fall back to a fresh folder of its
-    own, which it then registers so later calls agree.
+    Reads ``spark.checkpoint.dir`` from the session.  A local run without the
+    setting gets a fresh folder, registered so that later calls agree; a cluster
+    must name a folder that all its machines share.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None)
     if not base:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         base = tempfile.mkdtemp(prefix="riskloom-")
         spark.conf.set("spark.checkpoint.dir", base)
     if spark.sparkContext.getCheckpointDir() is None:

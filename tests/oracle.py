@@ -41,8 +41,9 @@ def assert_same(got: pd.DataFrame, exp: pd.DataFrame, tol: float = 1e-6):
             if _null(x) or _null(y):
                 assert _null(x) and _null(y), (a, b)
             elif hasattr(x, "isoformat") or hasattr(y, "isoformat"):
-                assert str(x)[:10] == str(y)[:10], (a, b)
+                assert pd.Timestamp(x).tz_localize(None) == pd.Timestamp(y).tz_localize(None), (a, b)
             elif isinstance(x, (int, float)) and isinstance(y, (int, float)):
-                assert abs(float(x) - float(y)) <= tol * max(1.0, abs(float(y))), (a, b)
+                # Large sums of money have to match to the cent.
+                assert abs(float(x) - float(y)) <= min(tol * max(1.0, abs(float(y))), 0.005), (a, b)
             else:
                 assert x == y, (a, b)
