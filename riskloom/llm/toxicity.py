@@ -59,11 +59,12 @@ def fit_pu(sets: list[np.ndarray], toxic: np.ndarray, prior: float, rounds: int
     row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     word = np.concatenate([*sets, np.zeros(0, np.int32)])
     n_toxic, n_other = max(toxic.sum(), 1), max((~toxic).sum(), 1)
-    in_toxic = np.bincount(word[toxic[row]], minlength=len(weights))
-    in_other = np.bincount(word[~toxic[row]], minlength=len(weights))
-    overall = (in_toxic + in_other) / (n_toxic + n_other)
+    times = np.bincount(word, minlength=len(weights))
+    known = np.flatnonzero(times > 3)
+    in_toxic = np.bincount(word[toxic[row]], minlength=len(weights))[known]
+    overall = times[known] / (n_toxic + n_other)
     error = np.sqrt(overall * (1 - overall) * (1 / n_toxic + 1 / n_other)) + 1e-9
-    known = np.flatnonzero((np.abs(in_toxic / n_toxic - in_other / n_other) > least_z * error) & (in_toxic + in_other > 3))
+    known = known[np.abs(in_toxic / n_toxic - (times[known] - in_toxic) / n_other) > least_z * error]
     keep = np.isin(word, known)
     row, word = row[keep], np.searchsorted(known, word[keep])
     positive, other = toxic / n_toxic, ~toxic / n_other
