@@ -25,9 +25,10 @@ def _key(v):
     if _null(v):
         return (0, "")
     if hasattr(v, "isoformat"):
-        return (1, str(v)[:10])
+        return (1, str(pd.Timestamp(v).tz_localize(None)))
     if isinstance(v, (int, float)):
-        return (1, f"{float(v):.6e}")
+        near = round(float(v), 6)  # ids need all their digits
+        return (1, f"{near:.0f}" if near.is_integer() else f"{float(v):.6e}")
     return (1, str(v))
 
 
