@@ -30,11 +30,6 @@ def round_half_up(c, digits: int) -> Column:
     return F.round(_col(c), digits)
 
 
-def safe_ratio(num, den) -> Column:
-    """num / den, NULL when den is 0 or NULL (SQL's guarded division)."""
-    return F.try_divide(_col(num), _col(den))
-
-
 def ratio_or_zero(num, den) -> Column:
     """num / den as a double, 0 when den is 0 (the precision/recall convention)."""
     return F.coalesce(F.try_divide(_col(num).cast("double"), _col(den).cast("double")), F.lit(0.0))

@@ -208,7 +208,8 @@ def ranking_metrics(scored: DataFrame, model: str = "model", score: str = "score
         F.count_if(F.col(label) == 1).cast("long").alias("pos"),
         F.count_if(F.col(label) != 1).cast("long").alias("neg"))
     cum = running_totals(per_score, ["model"], [F.col("score").desc()], ["pos", "neg"], rank_col="_r")
-    tot = per_score.groupBy("model").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    # From the stored running sums, as doubles: pairs of a positive and a negative can exceed 64 bits.
+    tot = cum.groupBy("model").agg(F.max("cum_pos").alias("P"), F.max("cum_neg").alias("N"))
     j = cum.join(F.broadcast(tot), "model")
     neg_below = F.col("N") - F.col("cum_neg")
     g = j.groupBy("model").agg(
@@ -216,7 +217,7 @@ def ranking_metrics(scored: DataFrame, model: str = "model", score: str = "score
         F.sum(F.col("pos") * (neg_below + F.col("neg") * 0.5)).alias("auc_num"),
         F.sum(F.col("pos") * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))).alias("ap_num"))
     n = (F.col("P") + F.col("N")).cast("long")
-    auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("auc_num") / F.col("P").cast("double") / F.col("N"))
+    auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("auc_num") / F.col("P") / F.col("N"))
     ap = F.when(F.col("P") > 0, F.col("ap_num") / F.col("P"))
     return g.select("model", n.alias("n"), F.col("P").cast("long").alias("positives"),
                     (F.col("P") / n).alias("base_rate"), auc.alias("roc_auc"),

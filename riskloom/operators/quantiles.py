@@ -1,10 +1,10 @@
-"""Exact continuous percentiles computed by a distributed sort.
+"""Exact continuous percentiles from counts per distinct value.
 
 Spark's ``percentile`` aggregate keeps every distinct value of a group in one
-task's memory. Here values are ranked with the range-partitioned scan, the
-few ranks each percentile needs are computed from the group counts, and only
-those rows are picked out by a broadcast join: memory per task stays bounded
-however large or skewed a group is.
+task's memory. Here equal values are first counted, with a map-side partial
+step, so a value that most rows share is one row. Running counts over the
+sorted values say which ranks each value holds, and only the values at the few
+ranks that the percentiles need are picked out by a broadcast join.
 """
 
 from __future__ import annotations
@@ -29,22 +29,23 @@ def exact_percentiles(df: DataFrame, by: Sequence[str], value: str,
     exact_decimal = vtype.startswith("decimal")
     v = F.col(value) if exact_decimal else F.col(value).cast("double")
     vals = src.select(*by, v.alias("_v")).filter(F.col("_v").isNotNull())
-    ranked = running_totals(vals, by, [F.col("_v").asc()], rank_col="_rank")
-    counts = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_m"))
-    picks = []
-    for name, q in qs.items():
-        pos = F.lit(float(q)) * (F.col("_m") - 1)
-        picks.append(F.struct(F.lit(name).alias("q"), (F.floor(pos) + 1).cast("long").alias("lo"),
-                              (F.ceil(pos) + 1).cast("long").alias("hi"),
-                              (pos - F.floor(pos)).alias("frac")))
-    wanted = counts.select(*by, F.inline(F.array(*picks)))
-    roles = wanted.select(*by, "q", "frac", F.inline(F.array(
-        F.struct(F.lit("lo").alias("role"), F.col("lo").alias("_rank")),
-        F.struct(F.lit("hi").alias("role"), F.col("hi").alias("_rank")))))
-    picked = ranked.join(F.broadcast(roles), by + ["_rank"], "inner")
+    counted = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    # A value holds the ranks from _below + 1 to cum__c of its group.
+    ranked = running_totals(counted, by, [F.col("_v").asc()], ["_c"]).withColumn("_below", F.col("cum__c") - F.col("_c"))
+    counts = ranked.groupBy(*by).agg(F.sum("_c").alias("_m"))
+    pos = F.col("q")["at"] * (F.col("_m") - 1)
+    wanted = counts.withColumn("q", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("name"), F.lit(float(q)).alias("at")) for name, q in qs.items()]))).select(
+        *[F.col(b).alias(f"_w_{b}") for b in by], F.col("q")["name"].alias("q"), (pos - F.floor(pos)).alias("frac"),
+        (F.floor(pos) + 1).alias("lo"), (F.ceil(pos) + 1).alias("hi"))
+
+    def holds(rank):
+        return (F.col(rank) > F.col("_below")) & (F.col(rank) <= F.col("cum__c"))
+
+    same = [F.col(b).eqNullSafe(F.col(f"_w_{b}")) for b in by]
+    picked = ranked.join(F.broadcast(wanted), [*same, holds("lo") | holds("hi")], "inner")
     ends = picked.groupBy(*by, "q").agg(
-        F.max(F.when(F.col("role") == "lo", F.col("_v"))).alias("v_lo"),
-        F.max(F.when(F.col("role") == "hi", F.col("_v"))).alias("v_hi"),
+        F.max(F.when(holds("lo"), F.col("_v"))).alias("v_lo"), F.max(F.when(holds("hi"), F.col("_v"))).alias("v_hi"),
         F.first("frac").alias("frac"))
     # For decimal inputs the fraction is cut to 10 places (removing float noise
     # of q x (m - 1)) and the interpolation stays exact.

@@ -13,49 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from riskloom.session import work_dir
 
 
-def _local_scan(by: list[str], values: list[str]):
-    """Per-partition running count and sums, carried across Arrow batches."""
-
-    def scan(batches):
-        carry: dict = {}
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(_lrank=pd.Series(dtype="int64"),
-                                 **{f"_lcum_{v}": pd.Series(dtype="float64") for v in values})
-                continue
-            keys = pdf[by].astype(object).where(pdf[by].notna(), None)
-            gkey = list(map(tuple, keys.itertuples(index=False, name=None)))
-            pdf = pdf.copy()
-            pdf["_one"] = 1
-            grp = pd.Series(pd.factorize(pd.Series(gkey, dtype=object))[0], index=pdf.index)
-            cums = pdf[["_one", *values]].astype("float64").groupby(grp.values).cumsum()
-            first_of = {}
-            for pos, g in enumerate(gkey):
-                first_of.setdefault(g, pos)
-            base_rank = pd.Series([carry.get(g, (0, [0.0] * len(values)))[0] for g in gkey], index=pdf.index)
-            out = pdf.drop(columns=["_one"])
-            out["_lrank"] = (cums["_one"] + base_rank).astype("int64")
-            for i, v in enumerate(values):
-                base = pd.Series([carry.get(g, (0, [0.0] * len(values)))[1][i] for g in gkey], index=pdf.index)
-                out[f"_lcum_{v}"] = cums[v] + base
-            last_pos: dict = {}
-            for pos, g in enumerate(gkey):
-                last_pos[g] = pos
-            for g, pos in last_pos.items():
-                carry[g] = (int(out["_lrank"].iat[pos]), [float(out[f"_lcum_{v}"].iat[pos]) for v in values])
-            yield out
-
-    return scan
-
-
 def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column],
                    values: Sequence[str] = (), rank_col: str = "rank",
                    num_partitions: int | None = None) -> DataFrame:
@@ -78,47 +41,25 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column],
     # gives the scan and the totals the same partitions, and cuts lineage.
     work_dir(spark, "ranks")
     ordered = ordered.checkpoint(eager=True)
-    if not values:
-        return _ranks_only(ordered, df.columns, by, rank_col)
-    fields = list(ordered.schema.fields) + [T.StructField("_lrank", T.LongType())] + [
-        T.StructField(f"_lcum_{v}", T.DoubleType()) for v in values]
-    local = ordered.mapInPandas(_local_scan(by, values), T.StructType(fields))
-
-    # Partition totals are counted on the JVM side, so the Python scan runs once.
+    # On the stored, sorted partitions this id is the partition id shifted left 33 bits plus
+    # the row's position in the partition, so it follows the global order.
+    ordered = ordered.withColumn("_pos", F.monotonically_increasing_id())
     totals = ordered.groupBy("_pid", *by).agg(
-        F.count(F.lit(1)).alias("_cnt"),
+        F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first"),
         *[F.sum(F.col(v).cast("double")).alias(f"_tot_{v}") for v in values])
-    offsets = _offsets(totals, by, values)
-    join_cond = [local["_pid"] == offsets["_pid"]] + [local[b].eqNullSafe(offsets[b]) for b in by]
-    joined = local.join(F.broadcast(offsets), join_cond, "inner")
-    keep = [local[c] for c in df.columns]
-    return joined.select(
-        *keep,
-        (local["_lrank"] + offsets["_off_n"]).cast("long").alias(rank_col),
-        *[(local[f"_lcum_{v}"] + offsets[f"_off_{v}"]).alias(f"cum_{v}") for v in values])
-
-
-def _offsets(totals: DataFrame, by: list[str], values: list[str]) -> DataFrame:
-    """Rows and sums of all earlier partitions of the same group (a few rows per partition)."""
-    w = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    return totals.select(
-        "_pid", *by, *[c for c in totals.columns if c.startswith("_first")],
-        F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_off_n"),
-        *[F.coalesce(F.sum(f"_tot_{v}").over(w), F.lit(0.0)).alias(f"_off_{v}") for v in values])
-
-
-def _ranks_only(ordered: DataFrame, cols: list[str], by: list[str], rank_col: str) -> DataFrame:
-    """Ranks without leaving the JVM: on the checkpointed, sorted partitions,
-    ``monotonically_increasing_id`` is the partition id shifted left 33 bits
-    plus the row's position in the partition, i.e. its position in sort order."""
-    pos = ordered.withColumn("_pos", F.monotonically_increasing_id())
-    totals = pos.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first"))
-    offsets = _offsets(totals, by, [])
-    offsets = offsets.select(*[F.col(c).alias(f"_o{c}") for c in offsets.columns])
-    cond = [F.col("_pid") == F.col("_o_pid")] + [F.col(b).eqNullSafe(F.col(f"_o{b}")) for b in by]
-    j = pos.join(F.broadcast(offsets), cond, "inner")
-    rank = F.col("_pos") - F.col("_o_first") + 1 + F.col("_o_off_n")
-    return j.select(*cols, rank.cast("long").alias(rank_col))
+    earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        F.col("_pid").alias("_o_pid"), *[F.col(b).alias(f"_o_{b}") for b in by], "_first",
+        F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_off"),
+        *[F.coalesce(F.sum(f"_tot_{v}").over(earlier), F.lit(0.0)).alias(f"_off_{v}") for v in values])
+    # A window group is one group's rows of one partition, never a whole group.
+    here = Window.partitionBy("_pid", *by).orderBy("_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ordered.select("*", *[F.coalesce(F.sum(F.col(v).cast("double")).over(here), F.lit(0.0)).alias(f"_run_{v}")
+                                  for v in values])
+    same = [F.col("_pid") == F.col("_o_pid")] + [F.col(b).eqNullSafe(F.col(f"_o_{b}")) for b in by]
+    return local.join(F.broadcast(offsets), same, "inner").select(
+        *df.columns, (F.col("_pos") - F.col("_first") + 1 + F.col("_off")).cast("long").alias(rank_col),
+        *[(F.col(f"_run_{v}") + F.coalesce(f"_off_{v}", F.lit(0.0))).alias(f"cum_{v}") for v in values])
 
 
 def gains_rows(scored: DataFrame, model: str = "model", score: str = "score",
@@ -127,8 +68,8 @@ def gains_rows(scored: DataFrame, model: str = "model", score: str = "score",
     total positives and cumulative positives up to and including the row."""
     ranked = running_totals(scored.select(model, score, label, id_col), [model],
                             [F.col(score).desc(), F.col(id_col).asc()], [label], rank_col="rank")
-    sizes = scored.groupBy(model).agg(F.count(F.lit(1)).alias("n"),
-                                      F.sum(label).cast("long").alias("positives"))
+    # Counted on the stored ranking, so the scores are not computed again.
+    sizes = ranked.groupBy(model).agg(F.count(F.lit(1)).alias("n"), F.sum(label).cast("long").alias("positives"))
     return ranked.join(F.broadcast(sizes), model).withColumn(
         "cum_pos", F.col(f"cum_{label}").cast("long")).drop(f"cum_{label}")
 
@@ -141,20 +82,21 @@ def gains_curve(scored: DataFrame, **kw) -> DataFrame:
                     F.try_divide(F.col("cum_pos").cast("double"), F.col("positives")).alias("gain_pct"))
 
 
-def gains_at_ranks(scored: DataFrame, ranks: DataFrame, **kw) -> DataFrame:
-    """Gains at requested 1-based ranks. ``ranks`` has (model, point, rank) rows,
-    typically built from each model's n; it is small and broadcast."""
-    g = gains_rows(scored, **kw).select("model", "rank", "n", "positives", "cum_pos")
-    return g.join(F.broadcast(ranks), ["model", "rank"], "inner")
+def gains_at(gains: DataFrame, name: str, points: Column, rank: Column) -> DataFrame:
+    """The ``gains_rows`` at one rank for each of ``points`` (an array), added as column ``name``.
+
+    ``rank`` gives the 1-based rank from the point and the model's size n.
+    """
+    sizes = gains.groupBy("model").agg(F.count(F.lit(1)).alias("n"))
+    wanted = sizes.withColumn(name, F.explode(points)).select("model", name, rank.cast("long").alias("rank"))
+    rows = gains.select("model", "rank", "n", "positives", "cum_pos")
+    return rows.join(F.broadcast(wanted), ["model", "rank"], "inner")
 
 
 def capture_at_budget(scored: DataFrame, budgets: Sequence[float], **kw) -> DataFrame:
     """Share of positives among the top ceil(budget x n) rows, and lift over random review."""
-    sizes = scored.groupBy("model").agg(F.count(F.lit(1)).alias("n"))
     grid = F.array(*[F.lit(float(x)) for x in budgets])
-    want = sizes.select("model", "n", F.explode(grid).alias("budget")).select(
-        "model", "budget", F.ceil(F.col("budget") * F.col("n")).cast("long").alias("rank"))
-    full = gains_at_ranks(scored, want, **kw)
+    full = gains_at(gains_rows(scored, **kw), "budget", grid, F.ceil(F.col("budget") * F.col("n")))
     rate = F.try_divide(F.col("cum_pos").cast("double"), F.col("positives"))
     return full.select("model", "budget", F.col("rank").alias("reviewed"),
                        F.coalesce(F.col("cum_pos"), F.lit(0)).cast("long").alias("captured"),

@@ -7,10 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A dimension joined without a shuffle must be at most this many rows; above
-# it the join falls back to a shuffled join (AQE may still broadcast it).
-BROADCAST_ROW_LIMIT = 100_000
-
 
 def unique_by(df: DataFrame, *keys: str) -> DataFrame:
     """One row per key for tables whose rows sharing the key are identical copies.
@@ -38,22 +34,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                       *[F.col(f"_o.{o}").alias(o) for o in order if o not in values])
 
 
-def small_side(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``dim`` only after checking it is at most ``limit`` rows.
-
-    The count is one cheap aggregate over the (column-pruned) dimension. Above
-    the limit the plain DataFrame is returned and Spark shuffles both sides.
-    """
-    n = dim.count()
-    return F.broadcast(dim) if n <= limit else dim
-
-
 def enrich(df: DataFrame, dim: DataFrame, key: str, dim_key: str,
-           fields: dict[str, str], broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+           fields: dict[str, str]) -> DataFrame:
     """Left lookup of ``fields`` (output name -> dim column) by id; a missing id gives NULLs."""
     d = dim.select(F.col(dim_key).alias("_k"), *[F.col(src).alias(out) for out, src in fields.items()])
-    d = small_side(d.dropDuplicates(["_k"]), broadcast_limit)
-    return df.join(d, F.col(key) == F.col("_k"), "left").drop("_k")
+    return df.join(d.dropDuplicates(["_k"]), F.col(key) == F.col("_k"), "left").drop("_k")
 
 
 def rows_at_max(df: DataFrame, col: str) -> DataFrame:
@@ -67,17 +52,6 @@ def pattern_counts(df: DataFrame, patterns: dict[str, Column]) -> DataFrame:
     return df.agg(*[F.count_if(p).cast("long").alias(name) for name, p in patterns.items()])
 
 
-def stack_results(frames: Sequence[DataFrame], tag: str | None = None,
-                  tags: Sequence[str] | None = None) -> DataFrame:
-    """Append frames by column name, keeping duplicates; optionally tag each with a label."""
-    out = None
-    for i, f in enumerate(frames):
-        if tag is not None:
-            f = f.withColumn(tag, F.lit(tags[i]))
-        out = f if out is None else out.unionByName(f)
-    return out
-
-
 def unwrap_singletons(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Keep rows whose list columns each hold exactly one element, and replace
     each list by that element."""
@@ -97,44 +71,6 @@ def normalize_names(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def cast_columns(df: DataFrame, dtype: str, cols: Sequence[str] | None = None) -> DataFrame:
-    """Cast ``cols`` (default all) to ``dtype`` in one projection; booleans become 0/1 for
-    numeric targets."""
-    todo = set(cols or df.columns)
-    types = dict(df.dtypes)
-
-    def cast(c):
-        col = F.col(f"`{c}`")
-        if types[c] == "boolean" and dtype in ("int", "bigint", "double", "float"):
-            col = col.cast("int")
-        return col.cast(dtype).alias(c)
-
-    return df.select(*[cast(c) if c in todo else F.col(f"`{c}`") for c in df.columns])
-
-
-def one_hot(df: DataFrame, cols: Sequence[str], drop_first: bool = False,
-            categories: dict | None = None, max_categories: int = 10_000) -> DataFrame:
-    """One 0/1 column ``<col>_<value>`` per sorted category; a null gives all zeros.
-
-    The vocabulary is either given or read as the distinct values (a small
-    aggregate, checked against ``max_categories`` before it reaches the
-    driver). ``drop_first`` drops the first sorted category, as dummy coding does.
-    """
-    vocab = dict(categories or {})
-    for c in cols:
-        if c in vocab:
-            continue
-        vals = df.select(c).filter(F.col(c).isNotNull()).distinct().limit(max_categories + 1).collect()
-        if len(vals) > max_categories:
-            raise ValueError(f"{c} has more than {max_categories} categories")
-        vocab[c] = sorted(r[0] for r in vals)
-    out = []
-    for c in cols:
-        values = vocab[c][1:] if drop_first else vocab[c]
-        out += [F.coalesce((F.col(c) == v).cast("int"), F.lit(0)).alias(f"{c}_{v}") for v in values]
-    return df.select(*[F.col(f"`{x}`") for x in df.columns if x not in cols], *out)
-
-
 def head_tail(df: DataFrame, n: int, order_by: Sequence[str], side: str = "head") -> DataFrame:
     """First or last ``n`` rows in an explicit column order (planned as a top-k, not a
     full sort); 'tail' takes the first rows of the reversed order."""

@@ -8,12 +8,16 @@ borrowers. Flagged always means score strictly above the threshold.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.scalars import as_money
 from riskloom.operators import evaluation as ev
-from riskloom.operators.ranking import capture_at_budget, gains_at_ranks, gains_curve
+from riskloom.operators.ranking import capture_at_budget, gains_at, gains_curve, gains_rows, running_totals
 from riskloom.plans.fraud import transactions
+from riskloom.sources.sinks import write_table
 from riskloom.sources.tables import read_table
 
 FRAUD_SWEEP_GRIDS = {"forest": [0.05, 0.1, 0.2, 0.3, 0.5], "boosted": [0.5, 0.8, 0.95, 0.99]}
@@ -95,10 +99,8 @@ def fraud_capture_at_budget(spark, folder):
 def gains_points(scored: DataFrame, points: int = 200, diagonal: int = 50) -> DataFrame:
     """Gains sampled at ``points`` zero-based ranks floor(j (n-1)/(points-1)), plus a
     no-model diagonal of ``diagonal`` points."""
-    sizes = scored.groupBy("model").agg(F.count(F.lit(1)).alias("n"))
-    want = sizes.select("model", "n", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")) \
-        .withColumn("rank", (F.floor(F.col("point") * (F.col("n") - 1) / (points - 1)) + 1).cast("long"))
-    got = gains_at_ranks(scored, want.select("model", "point", "rank"))
+    got = gains_at(gains_rows(scored), "point", F.sequence(F.lit(0), F.lit(points - 1)),
+                   F.floor(F.col("point") * (F.col("n") - 1) / (points - 1)) + 1)
     curve = got.select("model", F.col("point").cast("int"), (F.col("rank") / F.col("n")).alias("population_pct"),
                        F.try_divide(F.col("cum_pos").cast("double"), F.col("positives")).alias("gain_pct"))
     diag = scored.sparkSession.range(diagonal).select(
@@ -382,11 +384,9 @@ def calibration_bins(scored: DataFrame, bins: int = 10) -> DataFrame:
     """Per model and score bin (bin 1 = the highest scores; rows ordered by score
     descending then id, bin = floor((rank - 1) x bins / n) + 1): rows, mean score,
     observed positive rate and the gap between them."""
-    from riskloom.operators.ranking import running_totals
-
     ranked = running_totals(scored.select("model", "subject_id", "score", "label"), ["model"],
                             [F.col("score").desc(), F.col("subject_id").asc()], rank_col="rank")
-    sizes = scored.groupBy("model").agg(F.count(F.lit(1)).alias("n"))
+    sizes = ranked.groupBy("model").agg(F.count(F.lit(1)).alias("n"))
     b = ranked.join(F.broadcast(sizes), "model").withColumn(
         "bin", (F.floor((F.col("rank") - 1) * bins / F.col("n")) + 1).cast("int"))
     return b.groupBy("model", "bin").agg(
@@ -444,3 +444,133 @@ b AS (SELECT model, score, label, LEAST(FLOOR(score * 10), 9)::INT AS band FROM
 SELECT model, band, band / 10 AS lower, (band + 1) / 10 AS upper, COUNT(*)::BIGINT AS rows,
        SUM(label)::BIGINT AS positives, AVG(score) AS mean_score, SUM(label)::DOUBLE / COUNT(*) AS observed_rate
 FROM b GROUP BY model, band"""
+
+
+# ---------------------------------------------------------------- review by money at risk
+
+#: A score from 0 to 1 as an exact decimal; times money it fits 38 digits.
+SCORE = "decimal(19,18)"
+POLICY_BUDGETS = ("0.005", "0.02")
+
+
+def review_policies(scored: DataFrame, budgets=POLICY_BUDGETS) -> DataFrame:
+    """Fraud money that reviews of the first ceil(budget x n) rows save, per model and policy.
+
+    Policy 'probability' ranks by score, 'expected_loss' by score x amount (null amounts
+    as 0); ties go to the higher score, then to the smaller subject_id.
+    """
+    score, money = F.col("score").cast(SCORE), as_money("amount")
+    keys = F.array(F.struct(F.lit("probability").alias("policy"), score.cast("decimal(38,20)").alias("_key")),
+                   F.struct(F.lit("expected_loss").alias("policy"), (score * F.coalesce(money, F.lit(0).cast("decimal(18,2)"))).cast("decimal(38,20)").alias("_key")))
+    rows = scored.select("model", "subject_id", "score", "label", money.alias("money"), F.inline(keys))
+    ranked = running_totals(rows, ["model", "policy"], [F.col("_key").desc(), F.col("score").desc(), F.col("subject_id").asc()])
+    fraud_money = F.when(F.col("label") == 1, F.col("money"))
+    sizes = ranked.groupBy("model", "policy").agg(F.count(F.lit(1)).alias("n"), F.sum(fraud_money).alias("all_money"))
+    sizes = sizes.select("*", F.explode(F.array(*[F.lit(Decimal(b)).cast("decimal(9,6)") for b in budgets])).alias("budget")) \
+        .withColumn("reviewed", F.ceil(F.col("budget") * F.col("n")).cast("long"))
+    first = ranked.join(F.broadcast(sizes), ["model", "policy"]).filter(F.col("rank") <= F.col("reviewed"))
+    out = first.groupBy("model", "policy", "budget", "reviewed", "all_money").agg(
+        F.count_if(F.col("label") == 1).cast("long").alias("frauds_caught"),
+        F.coalesce(F.sum(fraud_money).cast("double"), F.lit(0.0)).alias("money_saved"))
+    return out.select("model", "policy", F.col("budget").cast("double"), "reviewed", "frauds_caught", "money_saved",
+                      F.try_divide("money_saved", F.col("all_money").cast("double")).alias("saved_pct"))
+
+
+def fraud_review_policy(spark, folder):
+    """What a fixed review budget saves when transactions are ranked by expected loss
+    instead of fraud probability."""
+    return review_policies(fraud_scored(spark, folder))
+
+
+FRAUD_REVIEW_POLICY_SQL = f"""WITH {_scored_sql("txn")},
+k AS (SELECT *, 'probability' AS policy, score::DECIMAL(19,18)::DECIMAL(38,20) AS key FROM sc
+      UNION ALL SELECT *, 'expected_loss', score::DECIMAL(19,18) * COALESCE(amount, 0)::DECIMAL(18,2) FROM sc),
+r AS (SELECT *, row_number() OVER (PARTITION BY model, policy ORDER BY key DESC, score DESC, subject_id) AS rk,
+             COUNT(*) OVER (PARTITION BY model, policy) AS n,
+             SUM(amount::DECIMAL(18,2)) FILTER (WHERE label = 1) OVER (PARTITION BY model, policy) AS all_money FROM k),
+b(budget) AS (VALUES (0.005), (0.02))
+SELECT model, policy, budget::DOUBLE AS budget, COUNT(*)::BIGINT AS reviewed,
+       COUNT(*) FILTER (WHERE label = 1)::BIGINT AS frauds_caught,
+       COALESCE(SUM(amount::DECIMAL(18,2)) FILTER (WHERE label = 1), 0)::DOUBLE AS money_saved,
+       COALESCE(SUM(amount::DECIMAL(18,2)) FILTER (WHERE label = 1), 0)::DOUBLE / NULLIF(MAX(all_money), 0)::DOUBLE AS saved_pct
+FROM r JOIN b ON rk <= CEIL(budget * n) GROUP BY model, policy, budget"""
+
+
+def expected_loss_queue(scores: DataFrame, lines: DataFrame, budget: str = "0.09") -> DataFrame:
+    """Per model, all borrowers with a current score by score x owed balance, highest first.
+
+    Null and negative balances count as 0, and so does having no line. The first
+    ceil(budget x n) of each model's n borrowers are marked as reviewed.
+    """
+    zero = F.lit(0).cast("decimal(18,2)")
+    owed = lines.groupBy("borrower_id").agg(
+        F.sum(F.greatest(F.coalesce(as_money("balance"), zero), zero)).cast("decimal(18,2)").alias("exposure"))
+    current = ev.latest_scores(scores, "borrower").filter(F.col("score").isNotNull()).select(
+        "model", F.col("subject_id").alias("borrower_id"), "score")
+    rows = current.join(owed, "borrower_id", "left").withColumn("exposure", F.coalesce("exposure", zero))
+    rows = rows.withColumn("loss", F.col("score").cast(SCORE) * F.col("exposure"))
+    ranked = running_totals(rows, ["model"], [F.col("loss").desc(), F.col("score").desc(), F.col("borrower_id").asc()],
+                            rank_col="review_rank")
+    cuts = ranked.groupBy("model").agg(F.ceil(F.count(F.lit(1)) * F.lit(Decimal(budget))).alias("cut"))
+    return ranked.join(F.broadcast(cuts), "model").select(
+        "model", "borrower_id", "score", F.col("exposure").cast("double"), F.col("loss").cast("double").alias("expected_loss"),
+        "review_rank", (F.col("review_rank") <= F.col("cut")).alias("reviewed"))
+
+
+def credit_expected_loss_queue(spark, folder):
+    """Review queue of borrowers by expected loss, written as a table; 9% are marked for review."""
+    queue = expected_loss_queue(read_table(spark, folder, "model_scores"), read_table(spark, folder, "credit_lines"))
+    return write_table(queue, "review_queue")
+
+
+CREDIT_EXPECTED_LOSS_QUEUE_SQL = """WITH c AS (
+  SELECT subject_id AS borrower_id, model, score FROM (
+    SELECT * FROM model_scores WHERE subject_kind = 'borrower'
+    QUALIFY row_number() OVER (PARTITION BY subject_id, model ORDER BY scored_at DESC, score_id DESC) = 1)
+  WHERE score IS NOT NULL),
+e AS (SELECT borrower_id, SUM(CASE WHEN balance > 0 THEN balance::DECIMAL(18,2) ELSE 0 END)::DECIMAL(18,2) AS exposure
+      FROM credit_lines GROUP BY borrower_id),
+l AS (SELECT model, borrower_id, score, COALESCE(exposure, 0)::DECIMAL(18,2) AS exposure FROM c LEFT JOIN e USING (borrower_id)),
+r AS (SELECT *, score::DECIMAL(19,18) * exposure AS loss FROM l)
+SELECT model, borrower_id, score, exposure::DOUBLE AS exposure, loss::DOUBLE AS expected_loss,
+       row_number() OVER w AS review_rank, row_number() OVER w <= CEIL(0.09 * COUNT(*) OVER (PARTITION BY model)) AS reviewed
+FROM r WINDOW w AS (PARTITION BY model ORDER BY loss DESC, score DESC, borrower_id)"""
+
+
+# ---------------------------------------------------------------- drift
+
+WEEK_STEPS, BANDS, LEAST_SHARE = 168, 10, 0.0001
+
+
+def score_drift(scored: DataFrame) -> DataFrame:
+    """Population stability index of each model's weekly scores against its first week's.
+
+    Scores are counted in ten bands of width 0.1, on exact decimals; band shares below
+    0.0001 are raised to it. Models without scores in week 1 have no index.
+    """
+    week = (F.floor((F.col("step") - 1) / WEEK_STEPS) + 1).cast("int")
+    band = F.least(F.floor(F.col("score").cast(SCORE) * BANDS).cast("int"), F.lit(BANDS - 1))
+    shares = F.array(*[F.greatest(F.count_if(F.col("band") == i) / F.count(F.lit(1)), F.lit(LEAST_SHARE)) for i in range(BANDS)])
+    weeks = scored.select("model", "score", week.alias("week"), band.alias("band")).groupBy("model", "week").agg(
+        F.count(F.lit(1)).alias("scored"), F.avg("score").alias("mean_score"), shares.alias("p"))
+    first = weeks.filter("week = 1").select("model", F.col("p").alias("q"))
+    terms = F.zip_with("p", "q", lambda p, q: (p - q) * F.log(p / q))
+    return weeks.join(first, "model", "left").select(
+        "model", "week", "scored", "mean_score", F.aggregate(terms, F.lit(0.0), lambda total, x: total + x).alias("psi"))
+
+
+def fraud_score_drift(spark, folder):
+    """How far each week's fraud scores have moved from the first week's, per model."""
+    txns = transactions(spark, folder, "isFraud", "step")
+    return score_drift(ev.scored_set(read_table(spark, folder, "model_scores"), "txn", txns, "txn_id", "isFraud", extra=["step"]))
+
+
+FRAUD_SCORE_DRIFT_SQL = f"""WITH {_scored_sql("txn").replace("isFraud AS label, amount", "isFraud AS label, step")},
+b AS (SELECT model, (step - 1) // 168 + 1 AS week, LEAST(FLOOR(score::DECIMAL(19,18) * 10), 9)::INT AS band, score FROM sc),
+w AS (SELECT model, week, COUNT(*) AS n, AVG(score) AS mean_score FROM b GROUP BY model, week),
+s AS (SELECT w.model, w.week, i.band, GREATEST(COUNT(b.score) / MAX(w.n)::DOUBLE, 0.0001) AS p
+      FROM w CROSS JOIN (SELECT range AS band FROM range(10)) i
+      LEFT JOIN b ON b.model = w.model AND b.week = w.week AND b.band = i.band GROUP BY w.model, w.week, i.band),
+d AS (SELECT s.model, s.week, SUM((s.p - f.p) * LN(s.p / f.p)) AS psi
+      FROM s LEFT JOIN s f ON f.model = s.model AND f.week = 1 AND f.band = s.band GROUP BY s.model, s.week)
+SELECT model, week::INT AS week, n::BIGINT AS scored, mean_score, psi FROM w JOIN d USING (model, week)"""

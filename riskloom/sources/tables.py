@@ -57,6 +57,20 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("number_of_time_60_89_days_past_due_not_worse", T.IntegerType()),
         T.StructField("number_of_dependents", T.IntegerType()),
     ]),
+    "credit_lines": T.StructType([
+        T.StructField("line_id", T.LongType()),
+        T.StructField("borrower_id", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("credit_limit", T.DoubleType()),
+        T.StructField("balance", T.DoubleType()),
+        T.StructField("opened_on", T.DateType()),
+    ]),
+    "applicant_files": T.StructType([
+        T.StructField("file_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("content", T.StringType()),
+    ]),
     "launches": T.StructType([
         T.StructField("launch_id", T.StringType()),
         T.StructField("flight_number", T.LongType()),

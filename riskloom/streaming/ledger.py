@@ -36,11 +36,12 @@ def _use_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def ledger_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def ledger_stream(spark: SparkSession, source: str, batch_bytes: int = 64 << 30) -> DataFrame:
     """The ledger files at ``source`` (a folder, a file or a glob) as an unbounded
-    stream with the declared schema; new files are picked up as they land."""
+    stream with the declared schema; new files are picked up as they land, at most
+    ``batch_bytes`` of them in a batch (a larger file is a batch of its own)."""
     _use_rocksdb(spark)
-    r = spark.readStream.schema(SCHEMAS["mobile_txns"]).option("maxFilesPerTrigger", files_per_batch)
+    r = spark.readStream.schema(SCHEMAS["mobile_txns"]).option("maxBytesPerTrigger", batch_bytes)
     if source.endswith(".parquet") and not os.path.isdir(source):
         # The file source watches folders or globs; a one-character class
         # turns a single file name into a glob matching exactly that file.

@@ -6,7 +6,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["mobile_txns", "model_scores", "borrowers", "launches", "payloads", "cores", "rockets",
-          "launchpads", "launch_log", "launch_pages", "geo_features"]
+          "launchpads", "launch_log", "launch_pages", "geo_features", "credit_lines"]
 
 
 def duck(folder):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators.ranking import renumber
-from riskloom.operators.relational import normalize_names, one_hot, unwrap_singletons
+from riskloom.operators.relational import normalize_names, unwrap_singletons
 from riskloom.plans import credit, decisions, fraud, launch
 
 
@@ -33,13 +33,6 @@ def test_scan_is_pruned_and_filtered(spark, data_root):
     assert "EqualTo(subject_kind,txn)" in _plan(scores)
 
 
-def test_one_hot_sorted_and_drop_first(spark):
-    df = spark.createDataFrame([(1, "TRANSFER"), (2, "CASH_OUT"), (3, None)], "id int, type string")
-    out = one_hot(df, ["type"], drop_first=True)
-    assert out.columns == ["id", "type_TRANSFER"]
-    assert [r[1] for r in out.orderBy("id").collect()] == [1, 0, 0]
-
-
 def test_unwrap_and_names(spark):
     df = spark.createDataFrame([(["a"], [1]), (["a", "b"], [2]), ([], [3])], "p array<string>, c array<int>")
     out = unwrap_singletons(df, ["p", "c"]).collect()
