@@ -5,12 +5,15 @@ dashboard and map data, and distances from pads to nearby features.
 
 from __future__ import annotations
 
+from math import asin
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.scalars import haversine_km, outcome_text, utc_timestamp
 from riskloom.operators.ranking import running_totals
 from riskloom.operators.relational import enrich, pattern_counts, rows_at_max, unique_by
+from riskloom.session import work_dir
 from riskloom.sources.sinks import write_table
 from riskloom.sources.tables import read_table
 
@@ -22,8 +25,6 @@ LAUNCH_CUTOFF = "2020-11-13"
 RETIRED_ROCKET = "Osprey 1"
 DASHBOARD_SITE = "CCA SLC 17"
 WILSON_Z = 1.96
-# Most sites the nearest-feature search ships to every task.
-SITE_LIMIT = 10_000
 
 
 def launch_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -407,30 +408,49 @@ FROM t GROUP BY LaunchSite
 
 # ---------------------------------------------------------------- geography
 
+EARTH_KM = 6373.0
+#: Sides of the search cubes, on a sphere of radius 1; a cube of side 2 holds half the globe.
+CUBE_SIDES = (1 / 32, 1 / 8, 1 / 2, 2)
+
+
+def _cube(lat: str, lon: str, side: float) -> dict:
+    """The cube of a point on the unit sphere, as three whole coordinates."""
+    la, lo = F.radians(lat), F.radians(lon)
+    axes = {"cx": F.cos(la) * F.cos(lo), "cy": F.cos(la) * F.sin(lo), "cz": F.sin(la)}
+    return {name: F.floor(value / side) for name, value in axes.items()}
+
+
 def nearest_features(sites: DataFrame, features: DataFrame, site_name: str = "name") -> DataFrame:
     """Nearest feature of each kind to each site by great-circle distance (radius 6373 km),
     the smaller feature_id on a tie.
 
-    Sites are a small dimension (launch pads): after a size check they are
-    shipped inside the plan as one literal array, each feature row is scored against every site in
-    one projection, and a single grouped ``min_by`` with a map-side partial step
-    keeps the best per (site, kind). Features are never shuffled as pairs.
+    Points are placed in cubes. Whatever lies within one side of a site is in its cube or the
+    26 around it, so a feature found within that distance is the nearest. Sites that find
+    none so near look again in larger cubes; the largest hold everything.
     """
-    s = sites.select(F.col(site_name).alias("site"), F.col("latitude").alias("s_lat"),
-                     F.col("longitude").alias("s_lon"))
-    rows = s.limit(SITE_LIMIT + 1).collect()
-    if len(rows) > SITE_LIMIT:
-        raise ValueError(f"more than {SITE_LIMIT} sites; nearest-feature search expects a site dimension")
-    site_arr = F.array(*[F.struct(F.lit(r["site"]).alias("site"), F.lit(r["s_lat"]).cast("double").alias("s_lat"),
-                                  F.lit(r["s_lon"]).cast("double").alias("s_lon")) for r in rows])
-    f = features.select("feature_id", "kind", F.col("name").alias("feature_name"), "latitude", "longitude")
-    j = f.select("*", F.explode(site_arr).alias("_s"))
-    d = haversine_km(F.col("_s.s_lat"), F.col("_s.s_lon"), F.col("latitude"), F.col("longitude"))
-    j = j.select(F.col("_s.site").alias("site"), "kind", "feature_id", "feature_name", d.alias("distance_km"))
-    best = j.groupBy("site", "kind").agg(
-        F.min_by(F.struct("feature_id", "feature_name", "distance_km"),
-                 F.struct("distance_km", "feature_id")).alias("b"))
-    return best.select("site", "kind", "b.feature_id", "b.feature_name", "b.distance_km")
+    work_dir(sites.sparkSession, "nearest")
+    kinds = [r["kind"] for r in features.select("kind").distinct().collect()]  # a short vocabulary
+    pending = sites.select(F.col(site_name).alias("site"), F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon"),
+                           F.explode(F.array(*[F.lit(k) for k in kinds]).cast("array<string>")).alias("kind"))
+    found = None
+    for side in CUBE_SIDES:
+        around = pending.withColumns(_cube("s_lat", "s_lon", side))
+        for axis in ("cx", "cy", "cz"):
+            around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+        near = features.withColumns(_cube("latitude", "longitude", side)).join(around, ["kind", "cx", "cy", "cz"])
+        best = near.withColumn("distance_km", haversine_km(F.col("s_lat"), F.col("s_lon"), F.col("latitude"), F.col("longitude"))) \
+            .groupBy("site", "kind").agg(F.min_by(F.struct("feature_id", F.col("name").alias("feature_name"), "distance_km"),
+                                                  F.struct("distance_km", "feature_id")).alias("b")) \
+            .select("site", "kind", "b.feature_id", "b.feature_name", "b.distance_km")
+        if side < 2:
+            # The arc whose chord is one side long, less room for rounding.
+            best = best.filter(F.col("distance_km") <= 2 * EARTH_KM * asin(side / 2) * (1 - 1e-9))
+        best = best.checkpoint()
+        found = best if found is None else found.unionByName(best)
+        pending = pending.join(best, ["site", "kind"], "left_anti")
+        if pending.isEmpty():
+            break
+    return found
 
 
 def site_nearest_features(spark, folder):
