@@ -63,9 +63,8 @@ def mix_sources(docs: DataFrame, share: float = 1.5, most: float = 2.0, block: i
                 shard_words: int = 1 << 22, seed: int = 17) -> DataFrame:
     """Words that the mix takes from each document.
 
-    Returns doc_id, size, source_size, target, taken, and from: the word at which the last, partial
-    pass over the document begins (it goes round at the document's end).  Null and blank texts have
-    size 0 and give nothing; a null source is a source of its own.  ``block`` is the words of a block,
+    Returns doc_id, size, source_size, target and taken, which counts repeats.  Null and blank texts
+    have size 0 and give nothing; a null source is a source of its own.  ``block`` is the words of a block,
     ``shard_words`` the mean words of a shard, so no task orders more than one shard of one source.
     Equal input gives equal output.
     """
