@@ -3,8 +3,10 @@
 A document's shingles are hashed once and split over bins; an empty bin borrows from another in a
 fixed random order (optimal densification).  Bands of bins put similar documents into buckets.  In a
 bucket only star-shaped pairs are compared: every member with a centre.  Centres are the member that
-meets most others, which in a group of edited copies is their original, and the smallest id; further
-rounds put random centres in buckets that still span several components, until none adds a link.
+meets most others, which in a group of edited copies is their original, and the smallest id.  Buckets
+that still span several components get random centres, four times as many each round.  A centre that
+has met its bucket leaves it, so in the end no two members are left that are neither connected nor
+compared.
 """
 
 from __future__ import annotations
@@ -105,6 +107,14 @@ def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return salted_join(pairs.join(texts, "doc"), centres, ["centre"]).mapInPandas(_linked, "doc long, centre long")
 
 
+def _pairs(members: DataFrame, centres: DataFrame, apart: str = "doc != other") -> DataFrame:
+    """Distinct pairs (doc, centre) of each bucket's members with its centres (band, other, other_n), larger id
+    first; sets of too different size cannot be similar."""
+    met = salted_join(members, centres, ["band"]).where(apart).where(
+        F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * PERCENT)
+    return met.select(F.greatest("doc", "other").alias("doc"), F.least("doc", "other").alias("centre")).distinct()
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """Component of near copies of each document.
 
@@ -117,31 +127,36 @@ def near_copies(docs: DataFrame) -> DataFrame:
     rows = stored(read.mapInPandas(_signed, "doc_id long, n_shingles long, set_key binary, bands array<long>"), "signatures")
     filled = rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
     # Copies with equal sets are one class, so a text repeated a million times is compared once.
-    classes = filled.groupBy("set_key").agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands"))
-    members = classes.select("doc", F.explode("bands").alias("band"))
+    classes = filled.groupBy("set_key").agg(F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
+    members = classes.select("doc", "n", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    met = salted_join(members, sizes, ["band"])
-    buckets = stored(met, "buckets")
+    buckets = stored(salted_join(members, sizes, ["band"]), "buckets")
     # How many others a document meets over all its buckets tells originals from edited copies.
     reach = buckets.groupBy("doc").agg(F.sum("size").alias("reach"))
     texts = stored(read.withColumnRenamed("doc_id", "doc").join(reach.select("doc"), "doc", "left_semi").dropDuplicates(["doc"]), "texts")
-    ranked = buckets.join(reach, "doc")
-    centres = ranked.groupBy("band").agg(F.min("doc").alias("low"), F.min_by("doc", F.struct(-F.col("reach"), F.col("doc"))).alias("hub"))
-    pairs = salted_join(buckets, centres, ["band"]).select("doc", F.explode(F.array("low", "hub")).alias("centre"))
-    links = stored(_compare(pairs.where("doc != centre").distinct(), texts), "links")
-    labels, turn = components(links), 0
+    member = F.struct("doc", "n")
+    hubs = buckets.join(reach, "doc").groupBy("band").agg(
+        F.array(F.min(member), F.min_by(member, F.struct(-F.col("reach"), F.col("doc")))).alias("hubs"))
+    centres = hubs.select("band", F.explode(F.array_distinct("hubs")).alias("hub")).select(
+        "band", F.col("hub.doc").alias("other"), F.col("hub.n").alias("other_n"))
+    seen = stored(_pairs(buckets, centres), "pairs")
+    links = stored(_compare(seen, texts), "links")
+    labels, left, stars = components(links), buckets.select("doc", "n", "band"), 4
     while True:
-        turn += 1
-        placed = buckets.select("doc", "band").join(labels, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-        order = F.xxhash64("doc", F.lit(turn))
-        open_ = placed.groupBy("band").agg(F.min_by(F.struct("doc", "component"), order).alias("at"), F.min("component").alias("low"),
-                                           F.max("component").alias("high")).where("low != high").select("band", "at")
-        pairs = salted_join(placed, open_, ["band"]).where("component != at.component").select("doc", F.col("at.doc").alias("centre"))
-        more = stored(_compare(pairs.distinct(), texts), "links")
-        if more.isEmpty():
+        placed = left.join(labels, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+        open_ = placed.groupBy("band").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+        placed = stored(salted_join(placed, open_.where("low != high").select("band", "size"), ["band"]), "open")
+        if placed.isEmpty():
             break
-        links = links.union(more)
-        labels = components(links)
+        # About ``stars`` members of each bucket, in the same random order everywhere so that buckets share pairs.
+        chosen = F.pmod(F.xxhash64("doc"), F.lit(1 << 32)) * F.col("size") < F.lit(stars << 32)
+        centres = placed.where(chosen).select("band", F.col("doc").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("at"))
+        fresh = stored(_pairs(placed, centres, "component != at").join(seen, ["doc", "centre"], "left_anti"), "pairs")
+        more = stored(_compare(fresh, texts), "links")
+        if not more.isEmpty():
+            links = links.union(more)
+            labels = components(links)
+        seen, left, stars = seen.union(fresh), placed.where(~chosen).select("doc", "n", "band"), 4 * stars
     classes = filled.groupBy("set_key").agg(F.min("doc_id").alias("doc")).join(labels, "doc", "left").select(
         "set_key", F.coalesce("component", "doc").alias("component"))
     out = salted_join(rows.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key")),

@@ -46,6 +46,20 @@ def test_edited_copies(spark):
     assert got == brute(dict(enumerate(texts)))
 
 
+def test_pairs_among_similar_strangers(spark):
+    """Pairs near the threshold whose buckets are full of texts that share a long notice but are no copies."""
+    rng = random.Random(5)
+    notice, texts = words(rng, 290, 10**6), []
+    for _ in range(60):
+        own = words(rng, 12, 10**6)
+        for _ in range(2):
+            texts.append(" ".join(notice + own + words(rng, 40, 10**6)))
+    expected = brute(dict(enumerate(texts)))
+    assert sum(not kept for _, _, kept in expected.values()) == 60
+    got = {r.doc_id: tuple(r)[1:] for r in near_copies(documents(spark, texts)).collect()}
+    assert got == expected
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_real_documents(spark, data_root, folder):
     docs = spark.read.parquet(f"{data_root}/{folder}/documents.parquet")
