@@ -4,9 +4,9 @@ A document's shingles are hashed once and split over bins; an empty bin borrows
 fixed random order (optimal densification).  Bands of bins put similar documents into buckets.  In a
 bucket only star-shaped pairs are compared: every member with a centre.  Centres are the member that
 meets most others, which in a group of edited copies is their original, and the smallest id.  Buckets
-that still span several components get random centres, four times as many each round.  A centre that
-has met its bucket leaves it, so in the end no two members are left that are neither connected nor
-compared.
+that still span several components then get about ``STARS`` random centres a round, which leave their
+bucket when they have met it, until a round adds no link.  Buckets of up to ``STARS`` members are thus
+compared in full, while in larger ones pairs grow with the members, not with their square.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ PERCENT = 75
 #: 32 bands of 4 bins: a pair at the threshold shares no bucket once in about 200,000 times.
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
+#: Random centres of a bucket in each round.
+STARS = 8
 EMPTY = np.uint64(2**64 - 1)
 #: For each bin, the order in which it asks the others.
 PROBES = np.array([np.random.default_rng(b).permutation(BINS) for b in range(BINS)])
@@ -141,22 +143,23 @@ def near_copies(docs: DataFrame) -> DataFrame:
         "band", F.col("hub.doc").alias("other"), F.col("hub.n").alias("other_n"))
     seen = stored(_pairs(buckets, centres), "pairs")
     links = stored(_compare(seen, texts), "links")
-    labels, left, stars = components(links), buckets.select("doc", "n", "band"), 4
+    labels, left = components(links), buckets.select("doc", "n", "band")
     while True:
         placed = left.join(labels, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
         open_ = placed.groupBy("band").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
         placed = stored(salted_join(placed, open_.where("low != high").select("band", "size"), ["band"]), "open")
         if placed.isEmpty():
             break
-        # About ``stars`` members of each bucket, in the same random order everywhere so that buckets share pairs.
-        chosen = F.pmod(F.xxhash64("doc"), F.lit(1 << 32)) * F.col("size") < F.lit(stars << 32)
+        # In the same random order everywhere, so that buckets share pairs.
+        chosen = F.pmod(F.xxhash64("doc"), F.lit(1 << 32)) * F.col("size") < F.lit(STARS << 32)
         centres = placed.where(chosen).select("band", F.col("doc").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("at"))
         fresh = stored(_pairs(placed, centres, "component != at").join(seen, ["doc", "centre"], "left_anti"), "pairs")
         more = stored(_compare(fresh, texts), "links")
-        if not more.isEmpty():
-            links = links.union(more)
-            labels = components(links)
-        seen, left, stars = seen.union(fresh), placed.where(~chosen).select("doc", "n", "band"), 4 * stars
+        if more.isEmpty():
+            break
+        links = links.union(more)
+        labels = components(links)
+        seen, left = seen.union(fresh), placed.where(~chosen).select("doc", "n", "band")
     classes = filled.groupBy("set_key").agg(F.min("doc_id").alias("doc")).join(labels, "doc", "left").select(
         "set_key", F.coalesce("component", "doc").alias("component"))
     out = salted_join(rows.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key")),
