@@ -5,8 +5,9 @@ fixed random order (optimal densification).  Bands of bins put similar documents
 bucket only star-shaped pairs are compared: every member with a centre.  Centres are the member that
 meets most others, which in a group of edited copies is their original, and the smallest id.  Buckets
 that still span several components then get about ``STARS`` random centres a round, which leave their
-bucket when they have met it, until a round adds no link.  Buckets of up to ``STARS`` members are thus
-compared in full, while in larger ones pairs grow with the members, not with their square.
+bucket when they have met it, until a round adds no link.  What is left are mostly strangers that share
+a long notice.  The similar pairs among them are found exactly: such a pair must share one of its rarest
+shingles, so only documents that do are compared.
 """
 
 from __future__ import annotations
@@ -117,6 +118,35 @@ def _pairs(members: DataFrame, centres: DataFrame, apart: str = "doc != other")
     return met.select(F.greatest("doc", "other").alias("doc"), F.least("doc", "other").alias("centre")).distinct()
 
 
+def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield batch[["doc", "n", "component"]].assign(shingles=[s.view(np.int64) for s in shingle_sets(batch.text.tolist())])
+
+
+def _rare_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs (doc, centre) of members (doc, n, component) of different components that can be similar.
+
+    Each set is put in one order, rarest shingles first.  The first shingle that two sets share bounds
+    what they share at all by what follows it in either, so it stands near the start of both.
+    """
+    sets = stored(members.join(texts, "doc").mapInPandas(_sets, "doc long, n long, component long, shingles array<long>"), "shingles")
+    each = sets.select("doc", "n", "component", F.explode("shingles").alias("shingle"))
+    # A shingle of one component links nothing; those come first and only count as places.
+    spread = each.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("component").alias("low"), F.max("component").alias("high"))
+    shared = salted_join(each, spread.where("low != high").select("shingle", "holders"), ["shingle"])
+    ordered = shared.groupBy("doc", "n", "component").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("shared"))
+    # How many shingles of the set stand from this one on.
+    placed = ordered.select("doc", "n", "component", F.size("shared").alias("size"), F.posexplode("shared").alias("k", "s")).select(
+        "doc", "n", "component", F.col("s.shingle").alias("shingle"), (F.col("size") - F.col("k")).alias("rest"))
+    # The larger set of a pair can start to share later than the smaller one.
+    large = stored(placed.where(F.col("rest") * 100 >= F.col("n") * PERCENT), "rare")
+    small = large.where(F.col("rest") * (100 + PERCENT) >= F.col("n") * 2 * PERCENT).select(
+        "shingle", F.col("doc").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("at"), F.col("rest").alias("other_rest"))
+    met = salted_join(large, small, ["shingle"]).where("component != at AND (n > other_n OR n = other_n AND doc > other)").where(
+        F.least("rest", "other_rest") * (100 + PERCENT) >= (F.col("n") + F.col("other_n")) * PERCENT)
+    return met.select(F.greatest("doc", "other").alias("doc"), F.least("doc", "other").alias("centre")).distinct()
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """Component of near copies of each document.
 
@@ -155,11 +185,15 @@ def near_copies(docs: DataFrame) -> DataFrame:
         centres = placed.where(chosen).select("band", F.col("doc").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("at"))
         fresh = stored(_pairs(placed, centres, "component != at").join(seen, ["doc", "centre"], "left_anti"), "pairs")
         more = stored(_compare(fresh, texts), "links")
+        seen = seen.union(fresh)
         if more.isEmpty():
+            strangers = placed.where(~chosen).select("doc", "n", "component").distinct()
+            fresh = stored(_rare_pairs(strangers, texts).join(seen, ["doc", "centre"], "left_anti"), "pairs")
+            labels = components(links.union(stored(_compare(fresh, texts), "links")))
             break
         links = links.union(more)
         labels = components(links)
-        seen, left = seen.union(fresh), placed.where(~chosen).select("doc", "n", "band")
+        left = placed.where(~chosen).select("doc", "n", "band")
     classes = filled.groupBy("set_key").agg(F.min("doc_id").alias("doc")).join(labels, "doc", "left").select(
         "set_key", F.coalesce("component", "doc").alias("component"))
     out = salted_join(rows.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key")),

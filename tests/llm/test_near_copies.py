@@ -47,12 +47,10 @@ def test_edited_copies(spark):
 
 
 def test_pairs_among_similar_strangers(spark):
-    """Pairs near the threshold whose buckets also hold texts that share a long notice but are no copies."""
+    """Pairs near the threshold whose buckets are full of texts that share a long notice but are no copies."""
     rng = random.Random(5)
-    texts = []
-    for i in range(60):
-        if i % 4 == 0:
-            notice = words(rng, 290, 10**6)
+    notice, texts = words(rng, 290, 10**6), []
+    for _ in range(60):
         own = words(rng, 12, 10**6)
         for _ in range(2):
             texts.append(" ".join(notice + own + words(rng, 40, 10**6)))
