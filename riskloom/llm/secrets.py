@@ -1,8 +1,8 @@
 """Secrets in text, told apart from widely copied examples by who owns them.
 
 Fixed patterns find assignments, access keys and long hexadecimal strings.  Other key-like strings
-are candidates only: a value that one owner alone has looks like a live credential and is reported,
-one that several owners share is an example that people copy.
+are candidates only: a value that is spread widely, over owners and over repositories, is an example
+that people copy; any other looks like a live credential and is reported.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ KINDS = [*(p[0] for p in PATTERNS), "key"]
 #: Key-like: 20 characters or more, with a digit, a capital and a small letter.
 KEY = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
 MIXED = re.compile(r"(?=[^0-9]*[0-9])(?=[^A-Z]*[A-Z])[^a-z]*[a-z]")
+#: Owners and repositories that a copied example has at least.  Both are needed: one owner may use a key
+#: in many places, and a few copies of a document that holds a key do not make it an example.
+OWNERS, REPOSITORIES = 3, 10
 FOUND = "array<struct<start:int,kind:int,end:int,value:long>>"
 
 
@@ -53,29 +56,28 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
-def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source") -> DataFrame:
+def find_secrets(docs: DataFrame, repository: str = "text", owner: str = "source") -> DataFrame:
     """Secrets of each whole text, with how its values are shared over the corpus.
 
     Returns one row per input row: doc_id, n_assign, n_access, n_hex, base_sha256 (hash of the spans
     of the fixed patterns), spans (all, as kind:start:end in code points) and n_live, n_copied: spans
-    whose value one owner, or several, have.  A null text is empty; a null owner is an owner of its own.
+    whose value is not, or is, widely copied.  By default each distinct text is a repository, so copies of a
+    document count once.  A null text is empty; a null owner is an owner of its own.
     """
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [candidates(t or "") for t in batch.pop("text")]
             yield batch.assign(found=[[dict(zip(("start", "kind", "end", "value"), f)) for f in row] for row in found])
 
-    read = docs.select("doc_id", F.col(repository).cast("string").alias("repository"), F.col(owner).cast("string").alias("owner"), "text")
-    rows = read.mapInPandas(scan, f"doc_id long, repository string, owner string, found {FOUND}")
+    read = docs.select("doc_id", F.xxhash64(repository).alias("repository"), F.xxhash64(owner).alias("owner"), "text")
+    rows = read.mapInPandas(scan, f"doc_id long, repository long, owner long, found {FOUND}")
     # The stored table fixes a number for each row, so repeated and null ids stay apart.
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "secrets")
     each = rows.where(F.size("found") > 0).select("row", "repository", "owner", F.explode("found").alias("span"))
     each = each.withColumn("value", F.col("span.value"))
-    # One row per owner and repository first, so a value copied everywhere is summed before it meets.
-    by_owner = each.groupBy("value", "owner", "repository").count().groupBy("value", "owner").agg(F.count("*").alias("repositories"))
-    spread = by_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
+    spread = each.groupBy("value").agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"))
     judged = salted_join(each.select("row", "span", "value"), spread, ["value"])
-    live = F.col("owners") == 1
+    live = (F.col("owners") < OWNERS) | (F.col("repositories") < REPOSITORIES)
     per_row = judged.groupBy("row").agg(
         F.sort_array(F.collect_list(F.when(live | (F.col("span.kind") < len(PATTERNS)), F.col("span")))).alias("spans"),
         F.count_if(live).alias("n_live"), F.count_if(~live).alias("n_copied"))
@@ -88,5 +90,5 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in every document; its source is the owner, each document a repository."""
+    """Secrets in every document; its source is the owner, each distinct text a repository."""
     return find_secrets(table(spark, folder, "documents"))

@@ -23,8 +23,8 @@ TEXTS = [f"x {LIVE} y", f"a {COPIED}", f"b {COPIED} {COPIED}", 'é Token = "abcd
 
 
 def test_base_spans_and_ownership(spark):
-    texts = odd_texts() + TEXTS * 2
-    sources = [None] * 10 + ["o1", "o1", "o2", "o3", "o3", "o3", "o3", "o3", "o3", "o3"] * 2
+    texts = odd_texts() + TEXTS * 2 + [f"{i} {COPIED}" for i in range(10)]
+    sources = [None] * 10 + ["o1", "o1", "o2", "o3", "o3", "o3", "o3", "o3", "o3", "o3"] * 2 + ["o3"] * 10
     got = {r.doc_id: r for r in find_secrets(documents(spark, texts, sources)).collect()}
     assert len(got) == len(texts)
     for i, text in enumerate(texts):
@@ -35,6 +35,14 @@ def test_base_spans_and_ownership(spark):
     assert got[11].spans == "" and got[12].n_copied == 2
 
 
+def test_only_widely_copied_values_are_examples(spark):
+    """A key in a document copied to many owners, or in many texts of two owners, stays live."""
+    texts = [f"x {LIVE} y"] * 12 + [f"{i} {LIVE[::-1]}" for i in range(12)] + [f"{i} {COPIED}" for i in range(12)]
+    sources = [f"o{i}" for i in range(12)] + ["o1", "o2"] * 6 + ["o1", "o2", "o3"] * 4
+    got = {r.doc_id: (r.n_live, r.n_copied, r.spans != "") for r in find_secrets(documents(spark, texts, sources)).collect()}
+    assert got == {i: (1, 0, True) if i < 24 else (0, 1, False) for i in range(36)}
+
+
 def test_empty_and_real_tables(spark, data_root):
     assert find_secrets(documents(spark, ["x"]).limit(0)).count() == 0
     folder = f"{data_root}/odd"
