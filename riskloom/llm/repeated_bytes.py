@@ -112,12 +112,14 @@ def repeated_starts(symbols: np.ndarray, least: int) -> np.ndarray:
 def _repeats(bin_: pd.DataFrame) -> pd.DataFrame:
     """Ranges of window starts of the pieces of a bin whose window occurs in it again."""
     seed = np.unique(bin_.seed, return_inverse=True)[1] + 257
+    # A symbol of its own ends each piece, so that no match runs on into the next one.
+    ends = np.arange(len(seed)) + seed.max() + 1
     parts, starts, at = [], [], 0
-    for data, place, number in zip(bin_.data, bin_.place, seed):
+    for data, place, number, end in zip(bin_.data, bin_.place, seed, ends):
         piece = np.frombuffer(data, np.uint8).astype(np.int64) + 1
-        parts += [piece[:place], [number], piece[place:]]
+        parts += [piece[:place], [number], piece[place:], [end]]
         starts.append(at)
-        at += len(piece) + 1
+        at += len(piece) + 2
     found = repeated_starts(np.concatenate([*parts, [0]]).astype(np.int64), WINDOW - SEED + 1)
     out = []
     for doc_id, first, n, start in zip(bin_.doc_id, bin_["first"], bin_.n, starts):

@@ -47,6 +47,21 @@ def test_edited_and_shared_text(spark):
     assert without_repeated_bytes(docs.limit(0)).count() == 0
 
 
+def test_matches_end_with_their_text(spark):
+    """Passages that start one text, end another and stand inside a third, with all texts in one bin.
+
+    With two letters, the byte before a passage is often also the last one of some other text.
+    """
+    rng = random.Random(4)
+    letters = lambda n: "".join(rng.choices("ab", k=n))
+    texts = []
+    for _ in range(20):
+        passage = letters(700)
+        texts += [passage + letters(300), letters(300) + passage, letters(300) + passage + letters(300)]
+    got = {r.doc_id: tuple(r)[1:] for r in without_repeated_bytes(documents(spark, texts)).collect()}
+    assert got == brute(dict(enumerate(texts)))
+
+
 def test_real_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/odd/documents.parquet").select("doc_id", "text")
     got = {r.doc_id: tuple(r)[1:] for r in document_byte_repeats(spark, f"{data_root}/odd").collect()}
