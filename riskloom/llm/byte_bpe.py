@@ -8,7 +8,6 @@ encoded once and the ids of a text are put together from those of its pieces.
 from __future__ import annotations
 
 import base64
-import hashlib
 import os
 from collections import defaultdict
 from collections.abc import Iterator
@@ -16,22 +15,21 @@ from functools import lru_cache
 from itertools import chain, islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType, StructField, StructType
 from tokenizers import Tokenizer, models
 
-from riskloom.llm.common import slices, table
+from riskloom.llm.common import slices, stored, table
 
 #: The split pattern of the vocabulary: endings, words, numbers, signs and white space are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Distinct pieces that a task remembers before it starts afresh.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 
 _PRINTABLE = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
 _OTHERS = [b for b in range(256) if b not in _PRINTABLE]
@@ -56,15 +54,24 @@ def rank_file(path: str | None = None) -> bytes:
         return f.read()
 
 
+def vocabulary(ranks: bytes) -> dict[str, int]:
+    """Id of each token, written in characters."""
+    return {as_characters(base64.b64decode(token)): int(i) for token, i in map(bytes.split, ranks.splitlines())}
+
+
 @lru_cache(maxsize=2)
 def model(ranks: bytes) -> Tokenizer:
     """Tokenizer over the characters of bytes, for single pieces of text."""
-    ids = {base64.b64decode(token): int(id_) for token, id_ in map(bytes.split, ranks.splitlines())}
-    names = {token: as_characters(token) for token in ids}
+    ids = vocabulary(ranks)
     # Any two tokens merge whose join is a token, lowest id first.
-    merges = [(names[t[:i]], names[t[i:]]) for t in sorted(ids, key=ids.get)
-              for i in range(1, len(t)) if t[:i] in ids and t[i:] in ids]
-    return Tokenizer(models.BPE({names[t]: i for t, i in ids.items()}, merges, ignore_merges=True))
+    merges = [(t[:i], t[i:]) for t in sorted(ids, key=ids.get) for i in range(1, len(t)) if t[:i] in ids and t[i:] in ids]
+    return Tokenizer(models.BPE(ids, merges, ignore_merges=True))
+
+
+def token_bytes(ranks: bytes) -> list[bytes]:
+    """Bytes of each id; ids that stand for no token have none."""
+    names = {i: name for name, i in vocabulary(ranks).items()}
+    return [as_bytes(names.get(i, "")) for i in range(max(names) + 1)]
 
 
 def ragged(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -103,21 +110,16 @@ class Pieces:
         return ids, counts
 
 
-def token_bytes(ranks: bytes) -> list[bytes]:
-    """Bytes of each id; ids that stand for no token have none."""
-    names = {i: name for name, i in model(ranks).get_vocab(with_added_tokens=False).items()}
-    return [as_bytes(names.get(i, "")) for i in range(max(names) + 1)]
-
-
 def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), values.astype(np.int32))
 
 
-def encode(docs: DataFrame, ranks: bytes, offsets: bool = False) -> DataFrame:
+def encode(docs: DataFrame, ranks: bytes, offsets: bool = False, packed: bool = False) -> DataFrame:
     """Token ids of each whole text: doc_id and ids for every row, in the order of the text.
 
     With ``offsets`` also starts and ends, the characters that each token covers (end exclusive); tokens that
-    share a character all cover it.  No special tokens are added, and their names are ordinary text.  Null and
+    share a character all cover it.  With ``packed`` also packed, the ids as unsigned 32-bit integers, lowest byte
+    first, as training files hold them.  No special tokens are added, and their names are ordinary text.  Null and
     empty texts have no ids; repeated rows and null ids each keep their row.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,18 +138,23 @@ def encode(docs: DataFrame, ranks: bytes, offsets: bool = False) -> DataFrame:
                     before = np.repeat(np.cumsum([0, *map(len, texts[a:b])])[:-1], counts)
                     columns["starts"] = _lists(character[end - lengths[ids]] - before, counts)
                     columns["ends"] = _lists(character[end - 1] + 1 - before, counts)
+                if packed:
+                    ends = np.append(0, 4 * np.cumsum(counts)).astype(np.int32)
+                    columns["packed"] = pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<u4"))])
                 yield pa.RecordBatch.from_pydict(columns)
 
-    more = ", starts array<int>, ends array<int>" if offsets else ""
+    more = ", starts array<int>, ends array<int>" * offsets + ", packed binary" * packed
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, f"doc_id long, ids array<int>{more}")
 
 
 def decode(tokens: DataFrame, ranks: bytes) -> DataFrame:
-    """Bytes and text of each list of ids: doc_id, ids, data and text for every row.
+    """``tokens`` with the columns data and text (in place of any so named): what each list ``ids`` stands for.
 
     Any list decodes, also a part of a text's ids: characters that it cuts are whole again where their tokens
     follow each other, and U+FFFD in the text where a part is missing.  Null lists and ids without a token give nothing.
     """
+    kept = tokens.drop("data", "text")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = token_bytes(ranks)
         known += [b""]  # the last one stands for all other ids
@@ -157,21 +164,15 @@ def decode(tokens: DataFrame, ranks: bytes) -> DataFrame:
             ids = np.where((ids < 0) | (ids >= len(known)), len(known) - 1, ids)
             ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)).tolist()
             data = [b"".join(map(known.__getitem__, ids[a:b].tolist())) for a, b in zip([0, *ends], ends)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], ["doc_id", "ids", "data"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], [*batch.schema.names, "data"])
 
-    out = tokens.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, data binary")
+    out = kept.mapInArrow(run, StructType([*kept.schema.fields, StructField("data", BinaryType())]))
     return out.withColumn("text", F.make_valid_utf8(F.col("data").cast("string")))
 
 
-@F.pandas_udf(StringType())
-def ids_digest(ids: pd.Series) -> pd.Series:
-    """SHA-256 of ids as little-endian unsigned 32-bit integers."""
-    return ids.map(lambda i: hashlib.sha256(i.astype("<u4").tobytes()).hexdigest())
-
-
 def document_tokens(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
     """Number of tokens of every document, with digests of its ids and of the bytes that they decode to."""
     content = rank_file(ranks)
-    tokens = decode(encode(table(spark, folder, "documents"), content), content)
-    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_digest("ids").alias("ids_sha256"),
-                         F.sha2("data", 256).alias("decoded_sha256"))
+    tokens = encode(table(spark, folder, "documents"), content, packed=True)
+    tokens = stored(tokens.select("doc_id", "ids", F.sha2("packed", 256).alias("ids_sha256")), "tokens")
+    return decode(tokens, content).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_sha256", F.sha2("data", 256).alias("decoded_sha256"))
