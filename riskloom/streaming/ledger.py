@@ -9,6 +9,8 @@ restarting resumes where the last committed batch ended:
 
 * ingest appends to a Parquet file sink, whose commit log makes each batch
   land exactly once;
+* alerts join two streams and are appended to a log in the same way, from which the
+  first alert of each transaction is taken;
 * running aggregates keep one state row per key (type or step) and write the
   complete result table per batch, overwriting it, which is idempotent.
 """
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.scalars import as_money
-from riskloom.sources.sinks import output_dir
+from riskloom.sources.sinks import output_dir, write_table
 from riskloom.sources.tables import SCHEMAS
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,12 +38,12 @@ def _use_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def ledger_stream(spark: SparkSession, source: str, batch_bytes: int = 64 << 30) -> DataFrame:
-    """The ledger files at ``source`` (a folder, a file or a glob) as an unbounded
-    stream with the declared schema; new files are picked up as they land, at most
-    ``batch_bytes`` of them in a batch (a larger file is a batch of its own)."""
+def table_stream(spark: SparkSession, source: str, name: str, batch_bytes: int = 64 << 30) -> DataFrame:
+    """The files at ``source`` (a folder, a file or a glob) as an unbounded stream with the declared
+    schema of table ``name``; new files are picked up as they land, at most ``batch_bytes`` of them in
+    a batch (a larger file is a batch of its own)."""
     _use_rocksdb(spark)
-    r = spark.readStream.schema(SCHEMAS["mobile_txns"]).option("maxBytesPerTrigger", batch_bytes)
+    r = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     if source.endswith(".parquet") and not os.path.isdir(source):
         # The file source watches folders or globs; a one-character class
         # turns a single file name into a glob matching exactly that file.
@@ -49,6 +51,11 @@ def ledger_stream(spark: SparkSession, source: str, batch_bytes: int = 64 << 30)
     return r.parquet(source)
 
 
+def ledger_stream(spark: SparkSession, source: str, batch_bytes: int = 64 << 30) -> DataFrame:
+    """The ledger files at ``source`` as an unbounded stream."""
+    return table_stream(spark, source, "mobile_txns", batch_bytes)
+
+
 def ingest_stream(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
     """Append each distinct transaction once to the Parquet sink; returns the sink's contents."""
     q = ledger_stream(spark, source).dropDuplicates(["txn_id"]).writeStream.format("parquet") \
@@ -99,6 +106,37 @@ def hourly_fraud_aggregate(stream: DataFrame, start: str = SIM_START,
         F.count_if(~on_time).cast("long").alias("late_dropped"))
 
 
+ALERT_ABOVE = 0.1
+
+
+def alert_stream(scores: DataFrame, txns: DataFrame, above: float = ALERT_ABOVE) -> DataFrame:
+    """Joins two streams: a row as soon as an alerting score and its transaction have both arrived.
+
+    Either side may come first and by any delay, so both are kept in state, pruned to what an alert shows.
+    Re-delivered rows repeat alerts; ``first_alerts`` counts them once.
+    """
+    hits = scores.where((F.col("subject_kind") == "txn") & (F.col("model") == "forest") & (F.col("score") > above) & ~F.isnan("score"))
+    return hits.select(F.col("subject_id").alias("txn_id"), "scored_at", "score_id", "score").join(
+        txns.select("txn_id", "type", "amount", "nameOrig", "nameDest"), "txn_id")
+
+
+def first_alerts(alerts: DataFrame) -> DataFrame:
+    """One row per transaction: its earliest alerting score (a tie goes to the smaller score_id)."""
+    first = F.min(F.struct("scored_at", "score_id", "score", "type", "amount", "nameOrig", "nameDest")).alias("a")
+    return alerts.groupBy("txn_id").agg(first).select(
+        "txn_id", F.col("a.scored_at").alias("alerted_at"), "a.score", "a.type", "a.amount", "a.nameOrig", "a.nameDest")
+
+
+def run_alerts(spark: SparkSession, scores: str, txns: str, log: str, checkpoint: str, batch_bytes: int = 64 << 30) -> DataFrame:
+    """Append all alerts that the files at ``scores`` and ``txns`` give to ``log``, each batch exactly once; returns
+    the first alert of each transaction in the log.  A restart goes on where the last batch ended."""
+    joined = alert_stream(table_stream(spark, scores, "model_scores", batch_bytes), ledger_stream(spark, txns, batch_bytes))
+    q = joined.writeStream.format("parquet").option("path", log).option("checkpointLocation", checkpoint) \
+        .outputMode("append").trigger(availableNow=True).start()
+    q.awaitTermination()
+    return first_alerts(spark.read.schema(joined.schema).parquet(log))
+
+
 def stream_paths(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
     """Sink and checkpoint folders of a stream job, kept side by side under the output
     folder and keyed by source, so that a restart resumes the stream it belongs to."""
@@ -137,6 +175,13 @@ def stream_hourly_fraud(spark, folder):
                       "late_dropped")
 
 
+def stream_fraud_alerts(spark, folder):
+    """Fraud alerts with their transactions, from the streams of scores and of the ledger."""
+    scores, txns = (os.path.join(folder, f"{t}.parquet") for t in ("model_scores", "mobile_txns"))
+    log, ckpt = stream_paths(spark, "stream_fraud_alerts", txns)
+    return write_table(run_alerts(spark, scores, txns, log, ckpt), "alerts", path=os.path.join(os.path.dirname(log), "alerts"))
+
+
 TXN_STREAM_INGEST_SQL = "SELECT DISTINCT * FROM mobile_txns"
 
 STREAM_TYPE_LOSS_SQL = """
@@ -157,3 +202,12 @@ SELECT step, COUNT(*) FILTER (WHERE on_time)::BIGINT AS total_tx,
        COUNT(*) FILTER (WHERE NOT on_time)::BIGINT AS late_dropped
 FROM f GROUP BY step
 """
+
+STREAM_FRAUD_ALERTS_SQL = """
+WITH s AS (
+  SELECT * FROM model_scores WHERE subject_kind = 'txn' AND model = 'forest' AND score > 0.1 AND NOT isnan(score)
+  QUALIFY row_number() OVER (PARTITION BY subject_id ORDER BY scored_at, score_id) = 1),
+t AS (SELECT DISTINCT txn_id, type, amount, nameOrig, nameDest FROM mobile_txns)
+SELECT t.txn_id, s.scored_at AS alerted_at, s.score, t.type, t.amount, t.nameOrig, t.nameDest
+FROM t JOIN s ON s.subject_id = t.txn_id
+"""

@@ -6,11 +6,11 @@ import tempfile
 import pandas as pd
 from pyspark.sql import functions as F
 
-from riskloom.sources.html_tables import table_cells, table_headers, table_records
-from riskloom.sources.ingest import ingest_transactions, read_csv
+from riskloom.sources.html_tables import audit_saved_pages, table_cells, table_headers, table_records
+from riskloom.sources.ingest import csv_cells, ingest_transactions, read_csv
 from riskloom.sources.sinks import write_csv
 from riskloom.sources.tables import SCHEMAS
-from riskloom.streaming.ledger import ingest_stream
+from riskloom.streaming.ledger import ingest_stream, run_alerts
 
 PAGE = """<html><head><title>Launch list &amp; more</title></head><body>
 <table class="wikitable plainrowheaders collapsible"><tbody>
@@ -93,3 +93,49 @@ def test_stream_restart_appends_each_row_once(spark, data_root):
     assert first == half_a.select("txn_id").distinct().count()
     assert again.count() == raw.select("txn_id").distinct().count()
     assert again.select("txn_id").distinct().count() == again.count()
+
+
+def test_mass_in_compatibility_characters(spark):
+    """Full-width digits and narrow spaces, as some page editors leave them."""
+    page = PAGE.replace("1,000&#160;kg", "\uff11,\uff10\uff10\uff10&#8239;kg")
+    row = table_records(table_cells(spark.createDataFrame([(1, page)], "page_id long, html string"))).first()
+    assert row.payload_mass == "1,000 kg" and row.mass_kg == 1000.0
+
+
+def test_audit_of_saved_files(spark, tmp_path):
+    """A changed page shows up by the rows that the scraper misses; loading again changes nothing."""
+    nested = PAGE.replace("A description row.", '<table class="wikitable plainrowheaders collapsible"><tr><th> 12 </th></tr><tr><th>x1</th></tr></table>')
+    for name, html in {"7": PAGE, "8": nested, "9": "<p>12"}.items():
+        (tmp_path / f"{name}.html").write_text(html)
+    rows = {r.page_id: tuple(r)[1:] for r in audit_saved_pages(spark, str(tmp_path)).collect()}
+    title = "Launch list & more"
+    assert rows == {7: (title, 1, 1, 1, 7, 7), 8: (title, 2, 2, 1, 7, 12), 9: (None, 0, 0, 0, None, None)}
+    assert {r.page_id: tuple(r)[1:] for r in audit_saved_pages(spark, str(tmp_path)).collect()} == rows
+
+
+def test_csv_cells_of_any_length(spark):
+    """Lines made up with very many quotes are split like others, not a reason to fail."""
+    lines = ['1,"a,b","say ""hi""",,"",x', '"open,2', '"a"b,3', "", '"' * 99_999, ",".join(['"a,b"'] * 100_000), '""' * 50_000 + ",1"]
+    frame = spark.createDataFrame(list(enumerate(lines)), "id int, line string").select("id", csv_cells(F.col("line")).alias("cells"))
+    cells = {r.id: r.cells for r in frame.collect()}
+    assert cells[0] == ["1", "a,b", 'say "hi"', "", "", "x"]
+    assert cells[1] == ['"open', "2"] and cells[2] == ['"a"b', "3"] and cells[3] == [""]
+    assert len(cells[4]) == 1 and cells[5] == ["a,b"] * 100_000 and cells[6] == ['"' * 49_999, "1"]
+
+
+def test_alerts_do_not_depend_on_batches_or_restarts(spark, data_root, tmp_path):
+    """The same table whether both streams come at once or in parts, the scores before or after the ledger."""
+    folder = f"{data_root}/sf0.001"
+    tables = {t: spark.read.parquet(f"{folder}/{t}.parquet") for t in ("model_scores", "mobile_txns")}
+    results = []
+    for run, order in enumerate([(0, 1, 2, 3), (3, 2, 1, 0), (0, 2, 1, 3)]):
+        parts = [(t, half) for t in tables for half in (0, 1)]
+        places = {t: str(tmp_path / f"{run}-{t}") for t in tables}
+        for t, df in tables.items():
+            df.limit(0).write.parquet(places[t])
+        for k in order:  # each part is a run of its own, which resumes the last one
+            name, half = parts[k]
+            tables[name].where(F.pmod(F.hash(tables[name].columns[0]), F.lit(2)) == half).coalesce(1).write.mode("append").parquet(places[name])
+            alerts = run_alerts(spark, places["model_scores"], places["mobile_txns"], str(tmp_path / f"{run}-log"), str(tmp_path / f"{run}-state"))
+        results.append(sorted(map(tuple, alerts.collect())))
+    assert results[0] == results[1] == results[2] and len(results[0]) > 3
