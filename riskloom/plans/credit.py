@@ -35,6 +35,7 @@ TAIL_THRESHOLDS = {UTIL: [1, 2, 5, 13, 100, 1000], "debt_ratio": [1, 100, 1000]}
 UTIL_BANDS = [("(0,1]", 0, 1), ("(1,2]", 1, 2), ("(2,5]", 2, 5), ("(5,13]", 5, 13), ("(13,+)", 13, 1e9)]
 UTIL_CAP = 13
 DEBT_RATIO_CAP = 3
+MEDIAN_FILLED = ["monthly_income", "debt_ratio", "age"]
 
 
 def borrowers(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,21 +186,11 @@ def credit_flag_signal(spark, folder):
 
 # ---------------------------------------------------------------- cleaning
 
-def clean_borrowers(b: DataFrame) -> DataFrame:
-    """Cleaning that keeps every row, in this order: flags; sentinel codes replaced by the
-    column's largest other value; age 0 to missing; utilisation capped at 13; the debt
-    ratio split into a ratio and an amount where income is missing or 0; ratio capped
-    at 3; medians for missing income, ratio and age; 0 for missing dependents.
-
-    The statistics are two small aggregates (three maxima, three exact medians);
-    everything else is one projection.
-    """
-    flags = quality_flags()
-    df = b.select(*b.columns, *[c.cast("int").alias(n) for n, c in flags.items()])
-    maxima = df.agg(*[F.max(F.when(~F.col(c).isin(SENTINEL_CODES), F.col(c))).alias(c) for c in PAST_DUE]) \
-        .first().asDict()
+def _recoded(b: DataFrame, maxima: dict) -> DataFrame:
+    """Rows with flags, sentinel codes and caps applied and the debt column split, gaps still open."""
+    df = b.select(*b.columns, *[c.cast("int").alias(n) for n, c in quality_flags().items()])
     no_income = F.col("monthly_income").isNull() | (F.col("monthly_income") == 0)
-    df = df.select(
+    return df.select(
         *[c for c in df.columns if c not in PAST_DUE + ["age", UTIL, "debt_ratio"]],
         *[F.when(F.col(c).isin(SENTINEL_CODES), F.lit(maxima[c])).otherwise(F.col(c)).cast("int").alias(c)
           for c in PAST_DUE],
@@ -209,11 +200,29 @@ def clean_borrowers(b: DataFrame) -> DataFrame:
         F.when(no_income, None).otherwise(
             F.when(F.col("debt_ratio") > DEBT_RATIO_CAP, float(DEBT_RATIO_CAP)).otherwise(F.col("debt_ratio"))
         ).cast("double").alias("debt_ratio"))
-    med_cols = ["monthly_income", "debt_ratio", "age"]
-    meds = exact_percentiles(profiling.long_values(df, med_cols), ["column_name"], "value", {"m": 0.5})
-    med = {r["column_name"]: r["m"] for r in meds.collect()}
-    df = df.select(*[c for c in df.columns if c not in med_cols + ["number_of_dependents"]],
-                   *[F.coalesce(F.col(c), F.lit(med.get(c))).alias(c) for c in med_cols],
+
+
+def fit_cleaning(b: DataFrame) -> tuple[dict, dict]:
+    """What cleaning takes from a table: the largest real value of each sentinel column, and the medians."""
+    maxima = b.agg(*[F.max(F.when(~F.col(c).isin(SENTINEL_CODES), F.col(c))).alias(c) for c in PAST_DUE]).first().asDict()
+    long = profiling.long_values(_recoded(b, maxima), MEDIAN_FILLED)
+    medians = exact_percentiles(long, ["column_name"], "value", {"m": 0.5})
+    return maxima, {r["column_name"]: r["m"] for r in medians.collect()}
+
+
+def clean_borrowers(b: DataFrame, fitted: tuple[dict, dict] | None = None) -> DataFrame:
+    """Cleaning that keeps every row, in this order: flags; sentinel codes replaced by the
+    column's largest other value; age 0 to missing; utilisation capped at 13; the debt
+    ratio split into a ratio and an amount where income is missing or 0; ratio capped
+    at 3; medians for missing income, ratio and age; 0 for missing dependents.
+
+    The statistics are two small aggregates (three maxima, three exact medians), of ``b`` itself
+    unless those of another table are given as ``fitted``; everything else is one projection.
+    """
+    maxima, med = fitted or fit_cleaning(b)
+    df = _recoded(b, maxima)
+    df = df.select(*[c for c in df.columns if c not in MEDIAN_FILLED + ["number_of_dependents"]],
+                   *[F.coalesce(F.col(c), F.lit(med.get(c))).alias(c) for c in MEDIAN_FILLED],
                    F.coalesce(F.col("number_of_dependents"), F.lit(0)).cast("int").alias("number_of_dependents"))
     return df.select("borrower_id", LABEL, UTIL, "age", LATE_30, "debt_ratio", "monthly_income",
                      "number_of_open_credit_lines_and_loans", LATE_90, "number_real_estate_loans_or_lines",
