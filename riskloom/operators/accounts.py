@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,15 +52,16 @@ def account_history(df: DataFrame, steps: int = 24) -> DataFrame:
         past("out_n").alias("out_count"), past("out_sum").alias("out_amount"), F.last(active, ignorenulls=True).over(before).alias("last_step"))
 
 
-def connected(links: DataFrame) -> DataFrame:
+def connected(links: DataFrame, cut: Callable[[DataFrame], DataFrame] = lambda df: df.checkpoint()) -> DataFrame:
     """Groups of accounts (columns a, b of ``links``) that reach each other: account, group (its smallest account).
 
     Each round every node joins the neighbour, or itself, that comes first in a random order, and the links
     between the joined nodes go on.  A round removes a fixed share of the nodes on average, so chains of any
     length take few rounds; nodes with very many links are only ever aggregated and joined, never listed.
+    ``cut`` saves what a round leaves, so that the next one starts from files.
     """
     work_dir(links.sparkSession, "groups")
-    links = links.union(links.select("b", "a")).distinct().checkpoint()
+    links = cut(links.union(links.select("b", "a")).distinct())
     members = links.select(F.col("a").alias("account"), F.col("a").alias("node")).distinct()
     turn = 0
     links = links.where("a != b")
@@ -68,13 +71,13 @@ def connected(links: DataFrame) -> DataFrame:
         def rank(name, seed=turn):
             return F.struct(F.xxhash64(name, F.lit(seed)).alias("rank"), F.col(name).alias("node"))
 
-        first = links.groupBy("a").agg(F.min(rank("b")).alias("best")).select(
-            "a", F.least("best", rank("a"))["node"].alias("joined")).checkpoint()
-        members = members.join(first.withColumnRenamed("a", "node"), "node", "left").select(
-            "account", F.coalesce("joined", "node").alias("node")).checkpoint()
-        links = links.join(first, "a").select("b", F.col("joined").alias("one")).join(
-            first.withColumnRenamed("a", "b"), "b").select(F.col("one").alias("a"), F.col("joined").alias("b")) \
-            .where("a != b").distinct().checkpoint()
+        first = cut(links.groupBy("a").agg(F.min(rank("b")).alias("best")).select(
+            "a", F.least("best", rank("a"))["node"].alias("joined")))
+        members = cut(members.join(first.withColumnRenamed("a", "node"), "node", "left").select(
+            "account", F.coalesce("joined", "node").alias("node")))
+        links = cut(links.join(first, "a").select("b", F.col("joined").alias("one")).join(
+            first.withColumnRenamed("a", "b"), "b").select(F.col("one").alias("a"), F.col("joined").alias("b"))
+            .where("a != b").distinct())
     names = members.groupBy("node").agg(F.min("account").alias("group"))
     return members.join(names, "node").select("account", "group")
 

@@ -38,7 +38,7 @@ def test_isolation_forest_finds_outliers():
     rows = np.concatenate([rng.normal(size=(2000, 3)), [[9, 9, 9], [-9, 8, -12]]])
     scores = IsolationForest(rows[::2]).scores(rows)
     assert set(np.argsort(scores)[-2:]) == {2000, 2001} and scores[2000] > 0.7
-    assert abs(mean_depth(256) - 10.2448) < 1e-3 and mean_depth(1) == 0
+    assert mean_depth(3) == 5 / 3 and mean_depth(1) == 0
     same = IsolationForest(np.ones((5, 2))).scores(np.ones((3, 2)))
     assert len(set(same)) == 1  # nothing to split
 
