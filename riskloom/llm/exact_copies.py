@@ -1,8 +1,9 @@
 """Exact de-duplication by sorting the normalised content.
 
 Sampled splitters deal the texts by range, each task sorts its range (spilling to disk when it
-must) and compares neighbours in full.  A text that a third of all rows share is split over
-``SALTS`` neighbouring ranges; only one small row per part then meets to settle the group.
+must) and compares neighbours in full.  Splitters are first letters and a hash, so what is sampled stays
+small however long texts are.  A text that a third of all rows share is split over up to ``SALTS``
+neighbouring ranges; only one small row per part then meets to settle the group.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ from pyspark.sql.window import Window
 
 from riskloom.llm.common import table
 
-SALTS = 64
+SALTS = 4096
+#: Letters of a text that splitters hold.
+HEAD = 16
 
 
 def exact_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
@@ -29,8 +32,9 @@ def exact_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
         "doc_id", F.length(text).alias("n_chars"),
         F.regexp_replace(text, r"[\x20\x09-\x0D]+", "").alias("content"),
         F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("part"))
+    keys = [F.substring("content", 1, HEAD).alias("head"), F.xxhash64("content").alias("hash")]
     # The complement reverses the order of ids, so the largest pair has the smallest id.
-    parts = (rows.repartitionByRange("content", "part").groupBy("content", "part")
+    parts = (rows.select("*", *keys).repartitionByRange("head", "hash", "part").groupBy("head", "hash", "content", "part")
              .agg(F.max(F.struct("n_chars", F.bitwise_not("doc_id").alias("order"))).alias("best"),
                   F.count("*").alias("size")))
     group = Window.partitionBy("text_sha256")

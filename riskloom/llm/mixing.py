@@ -59,17 +59,10 @@ def apportion(rows: DataFrame, votes: str, seats: Column, group: list[str]) -> D
     return ranked.groupBy(*rows.columns).agg((F.first("_low") + won).alias("seats"))
 
 
-def mix_sources(docs: DataFrame, share: float = 1.5, most: float = 2.0, block: int = 16,
-                shard_words: int = 1 << 22, seed: int = 17) -> DataFrame:
-    """Words that the mix takes from each document.
-
-    Returns doc_id, size, source_size, target and taken, which counts repeats.  Null and blank texts
-    have size 0 and give nothing; a null source is a source of its own.  ``block`` is the words of a block,
-    ``shard_words`` the mean words of a shard, so no task orders more than one shard of one source.
-    Equal input gives equal output.
-    """
+def _placed(docs: DataFrame, share: float, most: float, block: int, shard_words: int, seed: int) -> DataFrame:
+    """What ``mix_sources`` returns, with row, the number of each input row (monotonically_increasing_id)."""
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
-    sizes = stored(docs.select("doc_id", "source", size.alias("size")), "sizes")
+    sizes = stored(docs.select("doc_id", "source", size.alias("size"), F.monotonically_increasing_id().alias("row")), "sizes")
     per_source = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     words = per_source.agg(F.sum("source_size")).first()[0] or 0
     shards = max(1, ceil(words / shard_words))
@@ -81,14 +74,26 @@ def mix_sources(docs: DataFrame, share: float = 1.5, most: float = 2.0, block: i
     quotas = apportion(cells.withColumnRenamed("seats", "source_blocks"), "cell_size", F.col("source_blocks"), ["source"])
     quota = F.least(F.col("seats") * block, (F.col("cell_size") * most).cast("long"))
     quotas = quotas.select(F.col("source").alias("_s"), F.col("shard").alias("_d"), "source_size", "target", "cell_size", quota.alias("quota"))
-    ring = Window.partitionBy("source", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
+    ring = Window.partitionBy("source", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size", "row")
     placed = dealt.withColumn("end", F.sum("size").over(ring.rowsBetween(Window.unboundedPreceding, 0)))
     placed = placed.join(quotas, F.col("source").eqNullSafe(F.col("_s")) & (F.col("shard") == F.col("_d")))
     rounds = F.when(F.col("cell_size") > 0, F.floor(F.col("quota") / F.col("cell_size"))).otherwise(0)
     placed = placed.withColumn("rounds", rounds).withColumn("rest", F.col("quota") - F.col("rounds") * F.col("cell_size"))
     begin = F.col("end") - F.col("size")
     partial = F.greatest(F.lit(0), F.least("end", "rest") - begin)
-    return placed.select("doc_id", "size", "source_size", "target", (F.col("rounds") * F.col("size") + partial).cast("long").alias("taken"))
+    return placed.select("row", "doc_id", "size", "source_size", "target", (F.col("rounds") * F.col("size") + partial).cast("long").alias("taken"))
+
+
+def mix_sources(docs: DataFrame, share: float = 1.5, most: float = 2.0, block: int = 16,
+                shard_words: int = 1 << 22, seed: int = 17) -> DataFrame:
+    """Words that the mix takes from each document.
+
+    Returns doc_id, size, source_size, target and taken, which counts repeats.  Null and blank texts
+    have size 0 and give nothing; a null source is a source of its own.  ``block`` is the words of a block,
+    ``shard_words`` the mean words of a shard, so no task orders more than one shard of one source.
+    Equal input gives equal output.
+    """
+    return _placed(docs, share, most, block, shard_words, seed).drop("row")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,16 +101,15 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(table(spark, folder, "documents"))
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: a row for each time a document is taken, with all its columns, copy and taken.
+def mixed_documents(docs: DataFrame, share: float = 1.5, most: float = 2.0, block: int = 16,
+                    shard_words: int = 1 << 22, seed: int = 17) -> DataFrame:
+    """The mix itself: ``docs`` with each row as often as it is taken, whole and with all its columns.
 
-    ``copy`` counts from 1 and ``taken`` is the words of that copy.  Where the last copy is not taken whole,
-    its text is its first ``taken`` words.  Rows that repeat a doc_id are taken as one document.
+    Where the mix takes a part of a text, the text is given once more if that is half of it or more, else not;
+    this concerns one text in each shard of a source.  Rows that repeat a doc_id are separate texts.
     """
-    mix = mix_sources(docs, **options).where("taken > 0").groupBy("doc_id").agg(F.max("size").alias("_size"), F.max("taken").alias("_taken"))
-    mix = mix.withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))))
-    mix = mix.select(F.col("doc_id").alias("_id"), "_size", "copy", F.least("_size", F.col("_taken") - (F.col("copy") - 1) * F.col("_size")).alias("taken"))
-    rows = docs.drop("copy", "taken").join(mix, F.col("doc_id").eqNullSafe(F.col("_id")))
-    start = F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, F.col("taken").cast("int"))
-    text = F.when(F.col("taken") < F.col("_size"), F.array_join(start, " ")).otherwise(F.col("text"))
-    return rows.withColumn("text", text).drop("_id", "_size")
+    mix = _placed(docs, share, most, block, shard_words, seed)
+    times = F.when(F.col("size") > 0, F.floor((2 * F.col("taken") + F.col("size")) / (2 * F.col("size")))).otherwise(0)
+    mix = mix.select(F.col("row").alias("_mixed_row"), times.cast("int").alias("_times")).where("_times > 0")
+    rows = docs.withColumn("_mixed_row", F.monotonically_increasing_id()).join(mix, "_mixed_row")
+    return rows.withColumn("_times", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)

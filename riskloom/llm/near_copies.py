@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.common import SPACE, hash_words, letter_codes, mixed, runs_of, salted_join, slices, stored, table
+from riskloom.operators.accounts import connected
 
 SHINGLE = 5
 PERCENT = 75
@@ -84,23 +85,8 @@ def _linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """Smallest id that each linked id (columns doc, centre) reaches: columns doc, component.
-
-    Every id joins its smallest neighbour, then the links between the joined ids are joined in turn.
-    """
-    links = links.select(F.greatest("doc", "centre").alias("doc"), F.least("doc", "centre").alias("centre")).distinct()
-    both = links.select("doc").union(links.select("centre")).distinct()
-    labels = both.withColumn("component", F.col("doc"))
-    while not links.isEmpty():
-        parents = stored(links.groupBy("doc").agg(F.min("centre").alias("parent")), "parents")
-        as_component = parents.withColumnRenamed("doc", "component")
-        labels = stored(salted_join(labels, as_component, ["component"], how="left").select(
-            "doc", F.coalesce("parent", "component").alias("component")), "labels")
-        moved = salted_join(links, parents, ["doc"]).select("centre", F.col("parent").alias("one"))
-        moved = salted_join(moved, parents.withColumnRenamed("doc", "centre"), ["centre"], how="left").select(
-            "one", F.coalesce("parent", "centre").alias("other")).where("one != other")
-        links = stored(moved.select(F.greatest("one", "other").alias("doc"), F.least("one", "other").alias("centre")).distinct(), "links")
-    return labels
+    """Smallest id that each linked id (columns doc, centre) reaches: columns doc, component."""
+    return connected(links.toDF("a", "b"), cut=lambda df: stored(df, "groups")).toDF("doc", "component")
 
 
 def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -173,7 +159,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
         "band", F.col("hub.doc").alias("other"), F.col("hub.n").alias("other_n"))
     seen = stored(_pairs(buckets, centres), "pairs")
     links = stored(_compare(seen, texts), "links")
-    labels, left = components(links), buckets.select("doc", "n", "band")
+    labels, left = stored(components(links), "labels"), buckets.select("doc", "n", "band")
     while True:
         placed = left.join(labels, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
         open_ = placed.groupBy("band").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
@@ -189,10 +175,10 @@ def near_copies(docs: DataFrame) -> DataFrame:
         if more.isEmpty():
             strangers = placed.where(~chosen).select("doc", "n", "component").distinct()
             fresh = stored(_rare_pairs(strangers, texts).join(seen, ["doc", "centre"], "left_anti"), "pairs")
-            labels = components(links.union(stored(_compare(fresh, texts), "links")))
+            labels = stored(components(links.union(stored(_compare(fresh, texts), "links"))), "labels")
             break
         links = links.union(more)
-        labels = components(links)
+        labels = stored(components(links), "labels")
         left = placed.where(~chosen).select("doc", "n", "band")
     classes = filled.groupBy("set_key").agg(F.min("doc_id").alias("doc")).join(labels, "doc", "left").select(
         "set_key", F.coalesce("component", "doc").alias("component"))
