@@ -6,6 +6,8 @@ returns those it keeps.  ``run`` writes every stage's result to the shared folde
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,35 +19,47 @@ from riskloom.llm.near_copies import near_copies
 from riskloom.llm.toxicity import THRESHOLD, fitting_fold, toxic_scores
 
 
-def _with_ids(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id, null included, is in ``kept``."""
-    kept = kept.select(F.col("doc_id").alias("_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+def _kept(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows of ``docs``, a stored table, that ``decide`` keeps, told apart by their place in it.
+
+    ``decide`` sees that number as doc_id, so rows that repeat an id or have none are documents of their own, and
+    of equal ones the first stays.
+    """
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    kept = decide(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the classifier, fitted on the folder's labels, does not find toxic."""
-    scored = toxic_scores(docs, table(spark, folder, "labels"), fitting_fold())
-    return scored.where(F.col("score") < THRESHOLD).select(docs.columns)
+    """Documents that the classifier, fitted on the folder's labels, does not find toxic.
+
+    Equal texts share their fate, whatever their ids; null and empty texts stay.
+    """
+    own = docs.withColumnRenamed("score", "_own_score")
+    scored = toxic_scores(own, table(spark, folder, "labels"), fitting_fold()).where(F.col("score") < THRESHOLD)
+    return scored.drop("score").withColumnRenamed("_own_score", "score").select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return _with_ids(docs, exact_copies(docs).where("kept"))
+    """One document of each group of texts that are equal but for white space: the longest, then the first.
+
+    All null, empty and blank texts are one group.
+    """
+    return _kept(docs, lambda rows: exact_copies(rows).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return _with_ids(docs, near_copies(docs).where("kept"))
+    """The first document of each group of near copies; those without words all stay."""
+    return _kept(docs, lambda rows: near_copies(rows).where("kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no item of the folder's benchmark."""
-    return _with_ids(docs, leaked_items(docs, table(spark, folder, "benchmark")).where("NOT contaminated"))
+    """Documents that hold no item of the folder's benchmark; null and empty texts hold none."""
+    return _kept(docs, lambda rows: leaked_items(rows, table(spark, folder, "benchmark")).where("NOT contaminated"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in the target shares of their sources, some more than once."""
+    """Whole documents in the target shares of their sources, some more than once; texts without words go."""
     return mixed_documents(docs)
 
 
