@@ -55,9 +55,9 @@ def account_history(df: DataFrame, steps: int = 24) -> DataFrame:
 def connected(links: DataFrame, cut: Callable[[DataFrame], DataFrame] = lambda df: df.checkpoint()) -> DataFrame:
     """Groups of accounts (columns a, b of ``links``) that reach each other: account, group (its smallest account).
 
-    Each round every node joins the neighbour, or itself, that comes first in a random order, and the links
-    between the joined nodes go on.  A round removes a fixed share of the nodes on average, so chains of any
-    length take few rounds; nodes with very many links are only ever aggregated and joined, never listed.
+    Each round every node joins the one at most two links away that comes first in a random order, and the links
+    between the joined nodes go on.  That settles a hub with all its neighbours at once and removes a fixed share
+    of any chain, so chains of any length take few rounds; nodes with very many links are only ever aggregated and joined, never listed.
     ``cut`` saves what a round leaves, so that the next one starts from files.
     """
     work_dir(links.sparkSession, "groups")
@@ -71,8 +71,8 @@ def connected(links: DataFrame, cut: Callable[[DataFrame], DataFrame] = lambda d
         def rank(name, seed=turn):
             return F.struct(F.xxhash64(name, F.lit(seed)).alias("rank"), F.col(name).alias("node"))
 
-        first = cut(links.groupBy("a").agg(F.min(rank("b")).alias("best")).select(
-            "a", F.least("best", rank("a"))["node"].alias("joined")))
+        first = links.groupBy("a").agg(F.min(rank("b")).alias("best")).select(F.col("a").alias("b"), F.least("best", rank("a")).alias("best"))
+        first = cut(links.join(first, "b").groupBy("a").agg(F.min("best")["node"].alias("joined")))
         members = cut(members.join(first.withColumnRenamed("a", "node"), "node", "left").select(
             "account", F.coalesce("joined", "node").alias("node")))
         links = cut(links.join(first, "a").select("b", F.col("joined").alias("one")).join(
