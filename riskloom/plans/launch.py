@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from math import asin
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.scalars import haversine_km, outcome_text, utc_timestamp
@@ -155,7 +155,6 @@ def landing_outcome_ranking(spark, folder, start: str = "2010-06-04", end: str =
     g = launch_log(spark, folder).filter(
         F.col("launch_date").between(start, end) & F.col("landing_outcome").isNotNull()) \
         .groupBy("landing_outcome").agg(F.count(F.lit(1)).alias("launches"))
-    from pyspark.sql import Window
     return g.withColumn("outcome_rank", F.rank().over(Window.orderBy(F.desc("launches"))).cast("int"))
 
 
@@ -737,3 +736,36 @@ def knn_blocked(pts: DataFrame, k: int = 5, id_col: str = "launch_id", label: st
     item = F.struct(F.col("d"), F.col("b").alias("nb"), F.col(f"b_{label}").alias(label))
     out = cand.groupBy(F.col("a").alias(id_col)).agg(F.slice(F.sort_array(F.collect_list(item)), 1, k).alias("nn"))
     return out
+
+
+# ---------------------------------------------------------------- boosters
+
+def launch_core_history(spark, folder):
+    """Record of each launch's cores as known at liftoff: earlier flights, landing attempts, landings and idle days.
+
+    Only launches that have flown at a strictly earlier instant count, so the values leak nothing into models. A
+    core's launches are the longest group that is ordered.
+    """
+    flown = read_table(spark, folder, "launches").select(
+        "launch_id", "upcoming", F.unix_micros(utc_timestamp("date_utc")).alias("at"), F.explode("cores").alias("c"))
+    counted = lambda flag: F.when(~F.col("upcoming"), F.count_if(F.col(flag))).otherwise(0)
+    entries = flown.where("at IS NOT NULL AND c.core != ''").groupBy("launch_id", "at", "upcoming", F.col("c.core").alias("core")).agg(
+        counted("c.landing_attempt").alias("attempts"), counted("c.landing_success").alias("landings"))
+    past = Window.partitionBy("core").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    total = lambda value: F.coalesce(F.sum(value).over(past), F.lit(0)).cast("long")
+    latest = F.max(F.when(~F.col("upcoming"), F.col("at"))).over(past)
+    return entries.select("launch_id", "core", total((~F.col("upcoming")).cast("int")).alias("flights"), total("attempts").alias("landing_attempts"),
+                          total("landings").alias("landings"), ((F.col("at") - latest) / 86_400_000_000).alias("idle_days"))
+
+
+LAUNCH_CORE_HISTORY_SQL = """
+WITH e AS (
+  SELECT launch_id, upcoming, epoch_us(TRY_CAST(date_utc AS TIMESTAMPTZ)) AS us, unnest(cores) AS c FROM launches),
+named AS (SELECT * FROM e WHERE us IS NOT NULL AND c.core <> ''),
+wanted AS (SELECT DISTINCT launch_id, us, c.core AS core FROM named)
+SELECT r.launch_id, r.core, COUNT(DISTINCT p.launch_id) AS flights,
+       COUNT(*) FILTER (WHERE p.c.landing_attempt) AS landing_attempts, COUNT(*) FILTER (WHERE p.c.landing_success) AS landings,
+       (r.us - MAX(p.us)) / 86400000000.0 AS idle_days
+FROM wanted r LEFT JOIN named p ON p.c.core = r.core AND NOT p.upcoming AND p.us < r.us
+GROUP BY r.launch_id, r.core, r.us
+"""
