@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import profiling
 from riskloom.operators.quantiles import exact_percentiles
+from riskloom.operators.scorecard import scorecard
 from riskloom.operators.splitting import class_weights, split_summary, stratified_split
 from riskloom.sources.sinks import write_table
 from riskloom.sources.tables import read_table
@@ -449,3 +450,9 @@ FROM rw CROSS JOIN (SELECT range AS bin FROM range({bins})) g LEFT JOIN c USING
 CREDIT_HISTOGRAMS_SQL = histogram_sql(
     " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c}::DOUBLE AS value FROM borrowers" for c in COLUMNS),
     "column_name", 500)
+
+
+def credit_scorecard(spark, folder):
+    """Points that each value of a borrower adds to the risk of default, written as a table."""
+    card = scorecard(borrowers(spark, folder), PREDICTORS, F.col(LABEL) == 1)
+    return write_table(card.withColumnRenamed("positives", "defaulters"), "credit_scorecard")

@@ -249,15 +249,18 @@ LAUNCH_LOG_LOAD_SQL = "SELECT * FROM launch_log WHERE launch_date IS NOT NULL"
 
 # ---------------------------------------------------------------- launch table
 
+def utc_day(text: str):
+    """UTC date of an ISO-8601 text, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(utc_timestamp(text)) / 86400).cast("int"))
+
+
 def build_launch_table(launches: DataFrame, rockets: DataFrame, pads: DataFrame, payloads: DataFrame,
                        cores: DataFrame, cutoff: str = LAUNCH_CUTOFF,
                        exclude_rocket: str = RETIRED_ROCKET) -> DataFrame:
     """Single-core, single-payload launches up to ``cutoff`` (UTC date), enriched by id
     lookups that never drop a launch, renumbered, mass-imputed and labelled."""
-    ts = utc_timestamp("date_utc")
-    day = F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
     l = launches.filter((F.size("cores") == 1) & (F.size("payloads") == 1)).select(
-        "launch_id", "flight_number", day.alias("Date"), "rocket", "launchpad",
+        "launch_id", "flight_number", utc_day("date_utc").alias("Date"), "rocket", "launchpad",
         F.get("payloads", 0).alias("_payload"), F.get("cores", 0).alias("_core"))
     l = l.filter(F.col("Date") <= F.lit(cutoff).cast("date"))
     l = enrich(l, rockets, "rocket", "rocket_id", {"BoosterVersion": "name"})
@@ -503,6 +506,34 @@ def launch_page_records(spark, folder):
     return table_records(table_cells(latest))
 
 
+def unify_launches(launches: DataFrame, payloads: DataFrame, pages: DataFrame) -> DataFrame:
+    """Launch records and flights scraped from saved pages in one table, each filling what the other lacks.
+
+    One row per launch, and one per scraped flight that no launch has.  Of several rows of a flight the one
+    fetched last counts (ties: larger page_id, then first in the page).  A launch has mass and orbit of its own only
+    with exactly one payload.
+    """
+    from riskloom.sources.html_tables import flight_facts, table_cells
+
+    known = unique_by(launches.select("launch_id", "flight_number", "date_utc", "payloads"), "launch_id")
+    known = known.select("launch_id", "flight_number", utc_day("date_utc").alias("_date"),
+                         F.when(F.size("payloads") == 1, F.get("payloads", 0)).alias("_payload"))
+    known = enrich(known, payloads, "_payload", "payload_id", {"_mass": "mass_kg", "_orbit": "orbit"})
+    facts = flight_facts(table_cells(pages)).join(unique_by(pages.select("page_id", "fetched_at"), "page_id"), "page_id")
+    newest = F.struct("fetched_at", "page_id", -F.col("table_index"), -F.col("row_index"))
+    shown = facts.groupBy("flight_number").agg(
+        F.max_by(F.struct("page_id", "launch_date", "payload_mass_kg", "orbit"), newest).alias("p"))
+    return known.join(shown, "flight_number", "full").select(
+        F.col("flight_number").cast("long"), "launch_id", "p.page_id", F.coalesce("_date", "p.launch_date").alias("launch_date"),
+        F.coalesce("_mass", "p.payload_mass_kg").alias("payload_mass_kg"), F.coalesce("_orbit", "p.orbit").alias("orbit"))
+
+
+def launch_unified_table(spark, folder):
+    """Write the launches known from records and from saved pages as one table."""
+    tables = [read_table(spark, folder, t) for t in ("launches", "payloads", "launch_pages")]
+    return write_table(unify_launches(*tables), "launch_unified")
+
+
 # ---------------------------------------------------------------- model features
 
 NUMERIC_FEATURES = ["FlightNumber", "PayloadMass", "Flights", "GridFins", "Reused", "Legs", "Block", "ReusedCount"]
