@@ -19,10 +19,14 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.scalars import as_money
+from riskloom.operators import models
+from riskloom.plans import fraud, training
 from riskloom.sources.sinks import output_dir, write_table
 from riskloom.sources.tables import SCHEMAS
 
@@ -137,6 +141,49 @@ def run_alerts(spark: SparkSession, scores: str, txns: str, log: str, checkpoint
     return first_alerts(spark.read.schema(joined.schema).parquet(log))
 
 
+TRAINED_UNTIL = 336
+
+
+def saved_scorer(spark: SparkSession, txns: DataFrame, path: str, until: int = TRAINED_UNTIL, settings: dict | None = None):
+    """The fraud forest at ``path`` with the medians for its gaps; fitted on the transactions up to step ``until`` and saved
+    unless an earlier run has done so, since a restarted stream has to go on with the model that it began with."""
+    medians = os.path.join(path, "medians")
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(medians, "_SUCCESS")
+    if not mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark):
+        train = write_table(training.with_type(fraud.feature_view(txns.where(F.col("step") <= until))), "train", path=os.path.join(path, "train"))
+        found = models.fit_medians(train, training.FRAUD_FEATURES)
+        train = training.dealt(models.impute(train, found), "txn_id", train.count()).persist(StorageLevel.MEMORY_AND_DISK)
+        forest = models.fit_forest(train, training.FRAUD_FEATURES, "isfraud", **(settings or training.FRAUD_FOREST))
+        train.unpersist()
+        forest.write().overwrite().save(os.path.join(path, "forest"))
+        # Written last: its success mark says that the model is complete.
+        write_table(spark.createDataFrame(list(found.items()), "feature string, median double"), "medians", path=medians)
+    return (RandomForestClassificationModel.load(os.path.join(path, "forest")),
+            {r.feature: r.median for r in spark.read.parquet(medians).collect()})
+
+
+def run_scoring(spark: SparkSession, source: str, scorer, sink: str, checkpoint: str, after: int = TRAINED_UNTIL,
+                batch_bytes: int = 64 << 30) -> DataFrame:
+    """Append the fraud score of each transaction after step ``after`` to ``sink`` once, however late or often it arrives."""
+    forest, medians = scorer
+    fresh = fraud.feature_view(ledger_stream(spark, source, batch_bytes).where(F.col("step") > after)).dropDuplicates(["txn_id"])
+    rows = models.impute(training.with_type(fresh), medians)
+    scored = models.score(forest, rows, training.FRAUD_FEATURES, ["txn_id"], "forest").select("txn_id", "score")
+    q = scored.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint) \
+        .outputMode("append").trigger(availableNow=True).start()
+    q.awaitTermination()
+    return spark.read.schema(scored.schema).parquet(sink)
+
+
+def stream_txn_scoring(spark, folder):
+    """Fraud scores of the ledger stream after its first two weeks, by a saved model of those weeks."""
+    src = os.path.join(folder, "mobile_txns.parquet")
+    sink, ckpt = stream_paths(spark, "stream_txn_scoring", src)
+    scorer = saved_scorer(spark, fraud.transactions(spark, folder, "amount", "type", "step", "isFraud"),
+                          os.path.join(os.path.dirname(sink), "model"))
+    return run_scoring(spark, src, scorer, sink, ckpt)
+
+
 def stream_paths(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
     """Sink and checkpoint folders of a stream job, kept side by side under the output
     folder and keyed by source, so that a restart resumes the stream it belongs to."""
