@@ -101,8 +101,23 @@ def test_approximate_quantiles_are_near_exact_ones(spark, data_root):
     key = exact.columns[0]
     both = exact.merge(near, on=key, suffixes=("", "_near"))
     assert len(both) == len(exact) == len(near)
-    exact, near = fraud.balance_error_quantiles(spark, folder), fraud.balance_error_quantiles_approx(spark, folder)
-    assert exact.count() == near.count()
+
+
+def test_approximate_error_quantiles_have_near_ranks(spark, data_root):
+    """Each is one of the errors, at most a hundredth of all errors away from its exact rank."""
+    folder = os.path.join(data_root, "sf0.01")
+    found = {r["isfraud"]: r for r in fraud.balance_error_quantiles_approx(spark, folder).collect()}
+    errors = fraud._mismatch_errors(spark, folder).toPandas()
+    assert set(found) == set(errors["isfraud"])
+    for label, group in errors.groupby("isfraud"):
+        e = np.sort(group["e"].dropna().astype(float).round(2))
+        assert found[label]["total_mismatches"] == len(e)
+        assert (found[label]["min_error"], found[label]["max_error"]) == (e[0], e[-1])
+        for name, q in fraud.ERROR_QUANTILES.items():
+            v = float(found[label][name])
+            low, high = np.searchsorted(e, [v - 0.001, v + 0.001])
+            slack = max(0.01 * len(e), 1)
+            assert low < high and low < q * len(e) + slack and high > q * len(e) - slack
 
 
 def test_plain_launch_models_count_the_same_launches(spark, data_root):
@@ -110,5 +125,6 @@ def test_plain_launch_models_count_the_same_launches(spark, data_root):
     assert [r["model"] for r in rows] == ["logistic", "tree"]
     for r in rows:
         assert r["tn"] + r["fp"] + r["fn"] + r["tp"] == r["test_rows"] == math.ceil((r["train_rows"] + r["test_rows"]) / 5)
-        assert r["test_accuracy"] > 0.5
+        landed = (r["tp"] + r["fn"]) / r["test_rows"]
+        assert r["test_accuracy"] > max(landed, 1 - landed)
     assert len({r["tp"] + r["fn"] for r in rows}) == 1

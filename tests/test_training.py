@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.isolation import IsolationForest, mean_depth
 from riskloom.operators.kernels import fit_landmarks, kernel_features
 from riskloom.operators.selection import accuracy, linear_svm
-from riskloom.plans import credit, training
+from riskloom.plans import credit, launch, training
 from riskloom.sources.sinks import output_dir
 from riskloom.sources.tables import read_table
 
@@ -77,3 +77,23 @@ def test_credit_models_and_applicants(spark, data_root, monkeypatch):
     assert len(everyone) == 82 and all(0 <= s <= 1 for s in everyone.values())
     alone = scores(few.where("borrower_id = -1 OR borrower_id % 7 = 0").withColumn(credit.LABEL, F.lit(None).cast("int")))
     assert alone and alone == {k: everyone[k] for k in alone}
+
+
+def test_launch_vectors_keep_the_distances_of_the_scaled_features(spark, data_root):
+    table = launch.launch_table_build(spark, f"{data_root}/sf0.001")
+    vectors = {r.launch_id: r.features.toArray() for r in training.launch_vectors(table).collect()}
+    scaled = {i: {} for i in vectors}
+    for r in launch.feature_matrix(table).collect():
+        scaled[r.launch_id][r.feature] = (r.value or 0.0, r.scaled or 0.0)
+    names = sorted({f for x in scaled.values() for f in x})
+    # An absent indicator has no row; its scaled value lies one step below that of a present one.
+    absent = {}
+    for f in set(names) - set(launch.NUMERIC_FEATURES):
+        share = sum(f in x for x in scaled.values()) / len(scaled)
+        absent[f] = 0.0, -math.sqrt(share / (1 - share)) if share < 1 else 0.0
+    ids = sorted(vectors)
+    plain = np.array([[scaled[i].get(f, absent.get(f))[1] for f in names] for i in ids])
+    built = np.array([vectors[i] for i in ids])
+    assert len(ids) == table.count() > 3
+    for a in range(len(ids)):
+        assert np.allclose(((built - built[a]) ** 2).sum(1), ((plain - plain[a]) ** 2).sum(1))
