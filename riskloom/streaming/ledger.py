@@ -20,12 +20,12 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.scalars import as_money
 from riskloom.operators import models
+from riskloom.operators.trees import Trees
 from riskloom.plans import fraud, training
 from riskloom.sources.sinks import output_dir, write_table
 from riskloom.sources.tables import SCHEMAS
@@ -147,18 +147,18 @@ TRAINED_UNTIL = 336
 def saved_scorer(spark: SparkSession, txns: DataFrame, path: str, until: int = TRAINED_UNTIL, settings: dict | None = None):
     """The fraud forest at ``path`` with the medians for its gaps; fitted on the transactions up to step ``until`` and saved
     unless an earlier run has done so, since a restarted stream has to go on with the model that it began with."""
-    medians = os.path.join(path, "medians")
-    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(medians, "_SUCCESS")
+    medians, trees = os.path.join(path, "medians"), os.path.join(path, "trees")
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(trees, "_SUCCESS")
     if not mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark):
         train = write_table(training.with_type(fraud.feature_view(txns.where(F.col("step") <= until))), "train", path=os.path.join(path, "train"))
         found = models.fit_medians(train, training.FRAUD_FEATURES)
         train = training.dealt(models.impute(train, found), "txn_id", train.count()).persist(StorageLevel.MEMORY_AND_DISK)
         forest = models.fit_forest(train, training.FRAUD_FEATURES, "isfraud", **(settings or training.FRAUD_FOREST))
         train.unpersist()
-        forest.write().overwrite().save(os.path.join(path, "forest"))
-        # Written last: its success mark says that the model is complete.
         write_table(spark.createDataFrame(list(found.items()), "feature string, median double"), "medians", path=medians)
-    return (RandomForestClassificationModel.load(os.path.join(path, "forest")),
+        # Written last: its success mark says that the model is complete.
+        write_table(forest.table(spark), "trees", path=trees)
+    return (Trees.from_table(spark.read.parquet(trees)),
             {r.feature: r.median for r in spark.read.parquet(medians).collect()})
 
 
