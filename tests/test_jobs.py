@@ -50,6 +50,11 @@ def test_percentiles_of_mostly_equal_values(spark):
         assert got["y"][name] == 1.5
 
 
+def test_few_rows_are_ranked_in_few_partitions(spark):
+    ranked = running_totals(spark.range(100).withColumn("g", F.lit("a")), ["g"], [F.col("id").desc()])
+    assert ranked.rdd.getNumPartitions() == 1 and ranked.where("rank + id = 100").count() == 100
+
+
 def test_running_totals_per_group(spark):
     rnd = random.Random(4)
     rows = [(rnd.choice(["a", "b", None]), i, rnd.randint(0, 3)) for i in range(300)]
