@@ -167,6 +167,25 @@ def test_nearest_matches_brute_force(spark):
             assert got[i] == [j for _, j in exp]
 
 
+def test_mixed_nearest_matches_brute_force_over_many_blocks(spark, monkeypatch):
+    from riskloom.operators import neighbours
+
+    monkeypatch.setattr(neighbours, "BLOCK", 8)
+    rnd = random.Random(3)
+    # Values of "a" are rare and far apart, some points have none.
+    heavy = {place: 40.0 + place for place in range(30)} | {-1: 0.0}
+    pts = [(i, i % 2, float(rnd.randint(0, 9)), float(i % 7), place, heavy[place], i % 3, 2.0)
+           for i in range(150) for place in [rnd.randint(-1, 29)]]
+    df = spark.createDataFrame(pts, "id long, y int, u double, v double, a int, a_weight double, b int, b_weight double")
+    got = {r["id"]: [(n["d"], n["nb"], n["y"]) for n in r["nn"]] for r in
+           neighbours.nearest_mixed(df, 4, "id", "y", ["u", "v"], ["a", "b"]).collect()}
+
+    def apart(p, q):
+        return (p[2] - q[2]) ** 2 + (p[3] - q[3]) ** 2 + (p[4] != q[4]) * (p[5] + q[5]) + (p[6] != q[6]) * (p[7] + q[7])
+
+    assert got == {p[0]: sorted((apart(p, q), q[0], q[1]) for q in pts if q[0] != p[0])[:4] for p in pts}
+
+
 def test_grid_search_picks_first_best_and_folds_are_stratified(spark):
     from pyspark.ml.linalg import Vectors
 
