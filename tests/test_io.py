@@ -65,6 +65,12 @@ def test_csv_round_trip_replaces(spark):
     assert read_csv(spark, path).count() == 2
 
 
+def test_csv_rows_are_made_by_all_tasks(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    path = write_csv(spark.range(0, 40, 1, 4).select(F.spark_partition_id().alias("task")), folder, "t")
+    assert sorted(pd.read_csv(path)["task"].unique()) == [0, 1, 2, 3]
+
+
 def test_txn_ingest_rerun_is_stable(spark, data_root):
     src = os.path.join(data_root, "odd", "mobile_txns.parquet")
     out = os.path.join(tempfile.mkdtemp(prefix="ing-"), "transactions")
