@@ -1,6 +1,7 @@
 """Fraud models used over time: refitted week by week, and applied to arriving transactions."""
 
 import random
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,6 +34,17 @@ def _weeks(spark, rows):
     return {(r.model, r.week): tuple(r)[2:] for r in training.walk_forward(features, FEW).collect()}
 
 
+def test_weeks_are_fitted_side_by_side(spark, monkeypatch):
+    both, fit = threading.Barrier(2, timeout=60), training._fit
+
+    def fit_with_another(*args, **settings):
+        both.wait()  # fails if no other week is fitted meanwhile
+        return fit(*args, **settings)
+
+    monkeypatch.setattr(training, "_fit", fit_with_another)
+    assert set(_weeks(spark, _rows(random.Random(4), range(300), range(1, 505)))) == {(m, w) for m in ("forest", "boosted") for w in (2, 3)}
+
+
 def test_later_weeks_change_nothing(spark):
     rnd = random.Random(2)
     first = _rows(rnd, range(400), range(1, 337)) + [(-1, None, "TRANSFER", 5.0, 0)]
