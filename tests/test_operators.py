@@ -58,6 +58,20 @@ def test_quotas_largest_remainder():
     assert holdout_quotas({0: 10}, 0.3) == {0: 3}
 
 
+def test_stratified_split_does_not_compute_rows_again_to_count_them(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for b in batches:
+            made.add(len(b))
+            yield b
+
+    df = spark.range(300).selectExpr("id", "int(id % 3 = 0) AS y").mapInPandas(count, "id long, y int")
+    assert stratified_split(df, "id", "y", 0.3, 42).where("split = 'test'").count() == 90
+    # Once to choose the ranges of the ranking and once to store it.
+    assert made.value <= 600
+
+
 def test_stratified_split_is_exact_and_repeatable(spark):
     rows = [(i, 1 if i % 10 == 0 else 0) for i in range(1, 1001)]
     df = spark.createDataFrame(rows, "id long, y int")
