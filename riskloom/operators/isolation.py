@@ -23,7 +23,7 @@ def mean_depth(rows: int) -> float:
 
 
 class IsolationForest:
-    """Node ``k`` of a tree has its sides at 2k + 1 (smaller values) and 2k + 2; a leaf has no feature (-1)."""
+    """Node ``k`` of a tree has its sides at 2k + 1 (smaller values) and 2k + 2; lengths stand at the last level."""
 
     def __init__(self, sample: np.ndarray, trees: int = TREES, rows: int = ROWS, depth: int = DEPTH, seed: int = 42):
         rng, nodes = np.random.default_rng(seed), 2 ** (depth + 1) - 1
@@ -45,16 +45,23 @@ class IsolationForest:
                     left = part[:, f] < high[f]
                 self.feature[tree, node], self.value[tree, node] = f, part[left, f].max()
                 open_ += [(2 * node + 1, level + 1, part[left]), (2 * node + 2, level + 1, part[~left])]
+        # A leaf hands its length down to the left, so that all rows take the same steps to the last level.
+        for node in range(2 ** depth - 1):
+            leaf = self.feature[:, node] < 0
+            self.feature[leaf, node], self.value[leaf, node] = 0, np.inf
+            self.length[leaf, 2 * node + 1] = self.length[leaf, node]
 
     def scores(self, x: np.ndarray) -> np.ndarray:
         """2 ** -(mean depth / expected depth): near 1 for rows that few splits isolate."""
-        tree, at = np.arange(len(self.feature)), np.zeros((len(x), len(self.feature)), np.int64)
-        rows = np.arange(len(x))[:, None]
-        for _ in range(self.depth):
-            feature = self.feature[tree, at]
-            right = x[rows, np.maximum(feature, 0)] > self.value[tree, at]
-            at = np.where(feature < 0, at, 2 * at + 1 + right)
-        return 2 ** (-self.length[tree, at].mean(axis=1) / (mean_depth(self.rows) or 1.0))
+        n, flat, length = len(x), np.ascontiguousarray(x.T).ravel(), np.empty((len(x), len(self.feature)))
+        rows = np.arange(n)
+        # One tree at a time: its nodes and the places of all rows then stay in the processor's cache.
+        for tree, (column, value) in enumerate(zip(self.feature * n, self.value)):
+            at = np.zeros(n, np.int64)
+            for _ in range(self.depth):
+                at = 2 * at + 1 + (flat.take(column.take(at) + rows) > value.take(at))
+            length[:, tree] = self.length[tree].take(at)
+        return 2 ** (-length.mean(axis=1) / (mean_depth(self.rows) or 1.0))
 
 
 def fit_isolation(train: DataFrame, features: Sequence[str], id_col: str, seed: int = 42) -> IsolationForest:

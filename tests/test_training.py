@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -43,6 +44,27 @@ def test_isolation_forest_finds_outliers():
     assert len(set(same)) == 1  # nothing to split
 
 
+def test_isolation_scores_follow_the_trees_in_little_memory():
+    rng = np.random.default_rng(2)
+    rows = np.column_stack([rng.normal(size=20_000), rng.integers(0, 3, 20_000)])
+    forest = IsolationForest(rows, trees=40, rows=30)
+    tracemalloc.start()
+    scores = forest.scores(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Little more than the length that each tree gives each row.
+    assert peak < 12 * len(rows) * 40
+
+    def length(tree, row, node=0):
+        while 2 * node + 2 < forest.feature.shape[1]:
+            node = 2 * node + 1 + (row[forest.feature[tree, node]] > forest.value[tree, node])
+        return forest.length[tree, node]
+
+    for i in range(0, len(rows), 997):
+        mean = np.mean([length(t, rows[i]) for t in range(40)])
+        assert math.isclose(scores[i], 2 ** (-mean / mean_depth(30)))
+
+
 def test_fraud_models_beat_chance(spark, data_root, monkeypatch):
     monkeypatch.setitem(training.FRAUD_BOOSTED, "rounds", 20)
     folder = f"{data_root}/sf0.01"
